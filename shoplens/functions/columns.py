@@ -7,10 +7,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ``yyyy-MM-dd H:mm:ss``: an hour of one or two digits, minutes and seconds of two.
-ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+ACTION_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 ACTION_TIME_FORMAT = "yyyy-MM-dd H:mm:ss"
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INTEGER_TOKEN = r"^-?[0-9]+$"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INTEGER_TOKEN = r"^-?[0-9]+\z"
 
 
 def parse_action_time(c: Column) -> Column:
@@ -22,7 +22,7 @@ def parse_action_time(c: Column) -> Column:
 
 def parse_day(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """The date of a day string of the given pattern, or null when invalid."""
-    pattern = DAY_PATTERN if fmt == "yyyy-MM-dd" else r"^[0-9]{8}$"
+    pattern = DAY_PATTERN if fmt == "yyyy-MM-dd" else r"^[0-9]{8}\z"
     return F.when(c.rlike(pattern), F.try_to_date(c, fmt))
 
 

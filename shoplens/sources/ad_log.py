@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.timekeys import micro_batch_id
 from shoplens.sources.tables import read_table
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 CLICK_COLUMNS = ["log_offset", "arrival_time", "event_time", "province", "city",
                  "user_id", "ad_id", "batch_id"]
