@@ -58,8 +58,9 @@ REJECTS = T.StructType([f for f in AD_CLICK_LOG.fields])
 
 STATE_TABLES = [
     TableSpec("bans", BANS, "union"),
-    TableSpec("counters", COUNTERS, "sum", ("date", "user_id", "ad_id")),
-    TableSpec("city_totals", CITY_TOTALS, "sum", ("event_date", "province", "city", "ad_id")),
+    TableSpec("counters", COUNTERS, "sum", ("date", "user_id", "ad_id"), day="date"),
+    TableSpec("city_totals", CITY_TOTALS, "sum", ("event_date", "province", "city", "ad_id"),
+              day="event_date"),
     TableSpec("minute_totals", MINUTES, "sum", ("minute_start", "ad_id")),
     TableSpec("province_top3", TOP3, "latest", ("date", "province")),
     TableSpec("rejects", REJECTS, "union"),
@@ -83,8 +84,10 @@ class AdStreamJob:
         self.batch_seconds = batch_seconds
         self.state = EpochState(spark, state_root, STATE_TABLES, generation)
         self.stored_blacklist = read_table(spark, stored_root, "ad_blacklist").select("user_id").distinct()
-        self.stored_counters = ad_tables.counters_from_stored(read_table(spark, stored_root, "ad_user_click_count"))
-        self.stored_stat = ad_tables.ad_stat_from_stored(read_table(spark, stored_root, "ad_stat"))
+        self.raw_counters = read_table(spark, stored_root, "ad_user_click_count")
+        self.raw_stat = read_table(spark, stored_root, "ad_stat")
+        self.stored_counters = ad_tables.counters_from_stored(self.raw_counters)
+        self.stored_stat = ad_tables.ad_stat_from_stored(self.raw_stat)
         self.stored_top3 = ad_tables.top3_from_stored(read_table(spark, stored_root, "ad_province_top3"))
         self.stored_trend = ad_tables.trend_from_stored(read_table(spark, stored_root, "ad_click_trend"))
 
@@ -101,10 +104,16 @@ class AdStreamJob:
         try:
             st.write("rejects", reject_records(raw), epoch)
             clicks = parse_records(raw, self.batch_seconds)
+            # The event days of the micro-batch: a handful of values, so they
+            # become literal filters that prune the stored tables and the
+            # day-partitioned state to those days.
+            days = [r[0] for r in clicks.select(D.event_date()).distinct().collect()]
             before = self.bans_before(epoch)
             fresh = clicks.join(before.select("user_id"), "user_id", "left_anti")
             keys = fresh.select(D.event_date().alias("event_date"), "user_id", "ad_id").distinct()
-            counted = upsert_accumulate(self.stored_counters, st.read("counters", epoch - 1),
+            stored = ad_tables.counters_from_stored(self.raw_counters.where(
+                F.col("date").isin([d.strftime("%Y%m%d") for d in days])))
+            counted = upsert_accumulate(stored, st.read("counters", epoch - 1, days),
                                         ["date", "user_id", "ad_id"])
             running = (counted.withColumnRenamed("date", "event_date")
                        .join(keys, D.USER_AD_KEY, "left_semi")
@@ -120,21 +129,22 @@ class AdStreamJob:
                 st.write("city_totals", city, epoch)
                 st.write("minute_totals", D.ad_minute_counts(accepted), epoch)
                 touched = city.select(F.col("event_date").alias("date"), "province").distinct()
-                st.write("province_top3", self._ranked_groups(touched, epoch), epoch)
+                st.write("province_top3", self._ranked_groups(touched, epoch, days), epoch)
             finally:
                 accepted.unpersist()
             st.commit(epoch)
         finally:
             raw.unpersist()
 
-    def _ranked_groups(self, touched: DataFrame, epoch: int) -> DataFrame:
+    def _ranked_groups(self, touched: DataFrame, epoch: int, days) -> DataFrame:
         """Top ads of the touched (day, province) groups over the merged
         totals: stored rows of keys the stream never counted, and the
         stream's running totals for the rest."""
         keys = ["date", "province", "city", "ad_id"]
-        running = (self.state.read("city_totals", epoch).withColumnRenamed("event_date", "date")
+        running = (self.state.read("city_totals", epoch, days).withColumnRenamed("event_date", "date")
                    .join(touched, ["date", "province"], "left_semi"))
-        stored = self.stored_stat.join(touched, ["date", "province"], "left_semi")
+        stored = ad_tables.ad_stat_from_stored(self.raw_stat.where(
+            F.col("date").isin([d.isoformat() for d in days]))).join(touched, ["date", "province"], "left_semi")
         merged = upsert_overwrite(stored, running.select(*keys, "click_count"), keys)
         totals = merged.groupBy("date", "province", "ad_id").agg(
             F.sum("click_count").cast("bigint").alias("click_count"))

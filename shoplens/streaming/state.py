@@ -32,6 +32,9 @@ class TableSpec:
     merge: str = "union"  # "sum", "latest" or "union"
     keys: tuple[str, ...] = ()
     value: str = "click_count"
+    # A date column the snapshot is partitioned by, so that reads limited to
+    # a few days touch only those days' files.
+    day: str | None = None
 
 
 class EpochState:
@@ -81,16 +84,23 @@ class EpochState:
         row = commits.agg(F.max("committed")).first()
         return None if row is None else row[0]
 
-    def _deltas(self, spec: TableSpec, gen: int, upto: int) -> DataFrame:
+    @staticmethod
+    def _days(df: DataFrame, spec: TableSpec, days) -> DataFrame:
+        if days is None or spec.day is None:
+            return df
+        return df.where(F.col(spec.day).isin(list(days)))
+
+    def _deltas(self, spec: TableSpec, gen: int, upto: int, days=None) -> DataFrame:
         schema = self._with_epoch(spec.schema)
         path = f"{self.root}/{spec.name}/gen={gen}"
         df = self._read(path, schema)
-        return df.where(F.col("epoch") <= F.lit(upto))
+        return self._days(df.where(F.col("epoch") <= F.lit(upto)), spec, days)
 
-    def _snapshot(self, spec: TableSpec, gen: int) -> DataFrame:
+    def _snapshot(self, spec: TableSpec, gen: int, days=None) -> DataFrame:
         if gen < 0:
             return self.spark.createDataFrame([], self._with_epoch(spec.schema))
-        return self._read(f"{self.root}/_snapshots/{spec.name}/gen={gen}", self._with_epoch(spec.schema))
+        df = self._read(f"{self.root}/_snapshots/{spec.name}/gen={gen}", self._with_epoch(spec.schema))
+        return self._days(df, spec, days)
 
     def _merge(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         cols = spec.schema.fieldNames()
@@ -104,23 +114,27 @@ class EpochState:
                 .select(*cols, "epoch")
         return rows.select(*cols, "epoch")
 
-    def read(self, name: str, upto: int | None) -> DataFrame:
-        """The table as of the end of epoch ``upto`` (all its rows if None
-        means no epoch ran yet: then the table is empty)."""
+    def read(self, name: str, upto: int | None, days=None) -> DataFrame:
+        """The table as of the end of epoch ``upto``; empty when ``upto`` is
+        None or negative (no epoch ran yet).  ``days`` limits the rows to
+        those days of the table's day column, pruning snapshot files."""
         spec = self.specs[name]
         if upto is None or upto < 0:
             return self.spark.createDataFrame([], spec.schema)
         gen = self._gen(upto)
         last_full = gen - 1 if upto % self.generation != self.generation - 1 else gen
-        base = self._snapshot(spec, last_full)
+        base = self._snapshot(spec, last_full, days)
         if last_full == gen:
             merged = base
         else:
-            merged = self._merge(spec, base.unionByName(self._deltas(spec, gen, upto)))
+            merged = self._merge(spec, base.unionByName(self._deltas(spec, gen, upto, days)))
         return merged.select(*spec.schema.fieldNames())
 
     def _write_snapshot(self, spec: TableSpec, epoch: int) -> None:
         gen = self._gen(epoch)
         rows = self._snapshot(spec, gen - 1).unionByName(self._deltas(spec, gen, epoch))
         path = f"{self.root}/_snapshots/{spec.name}/gen={gen}"
-        self._merge(spec, rows).write.mode("overwrite").parquet(path)
+        writer = self._merge(spec, rows).write.mode("overwrite")
+        if spec.day:
+            writer = writer.partitionBy(spec.day)
+        writer.parquet(path)
