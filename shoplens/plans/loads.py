@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from shoplens.config import new_work_dir
 from shoplens.params import ALL_DATES
+from shoplens.plans.session_reports import CLEAN_ACTIONS_CTE
 from shoplens.schemas import USER_INFO
 from shoplens.sinks.tables import replace_table
 from shoplens.sources import actions as A
@@ -66,3 +67,14 @@ def read_ingested_actions(spark: SparkSession, path: str, start: str | None = No
     if end:
         df = df.where(F.col("date") <= F.lit(end).cast("date"))
     return df
+
+
+# DuckDB SQL stating what the loads return.
+ACTION_REJECTS_SQL = r"""
+SELECT DISTINCT * FROM user_visit_action
+WHERE NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL, false)
+   OR NOT coalesce(regexp_full_match(action_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+                   AND try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)"""
+INGEST_USER_ACTIONS_SQL = "WITH " + CLEAN_ACTIONS_CTE.replace(
+    "WHERE date BETWEEN '2026-03-01' AND '2026-03-28'", "") + " SELECT * FROM clean"
+LOAD_USERS_SQL = "SELECT DISTINCT * FROM user_info"

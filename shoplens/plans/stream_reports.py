@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import new_work_dir
+from shoplens.plans.ad_reports import VALID_CLICKS_CTE
 from shoplens.sources.tables import read_table
 from shoplens.streaming import fixed_blacklist as X
 from shoplens.streaming.ad_stream import AdStreamJob, start_ad_stream
@@ -82,3 +83,19 @@ def stream_province_top_ads(spark: SparkSession, root: str) -> DataFrame:
     clicks, sink, ckpt = _fixed(spark, root, "stream_top_ads", [X.PROVINCE_SPEC, X.TOP_SPEC])
     X.start_province_top_ads(clicks, sink, ckpt).awaitTermination()
     return sink.table(X.TOP_SPEC.name)
+
+
+# DuckDB SQL stating what the fixed-blacklist streams end with.
+STREAM_CITY_AD_TOTALS_SQL = "WITH " + VALID_CLICKS_CTE + r"""
+SELECT CAST(event_time AS DATE) AS event_date, province, city, ad_id, count(*) AS click_count
+FROM eligible GROUP BY ALL"""
+STREAM_AD_MINUTE_CLICKS_SQL = "WITH " + VALID_CLICKS_CTE + r"""
+SELECT CAST(m AS DATE) AS event_date, CAST(hour(m) AS INTEGER) AS hour, CAST(minute(m) AS INTEGER) AS minute,
+       ad_id, count(*) AS click_count
+FROM (SELECT date_trunc('minute', event_time) AS m, ad_id FROM eligible) GROUP BY ALL"""
+STREAM_PROVINCE_TOP_ADS_SQL = "WITH " + VALID_CLICKS_CTE + r""",
+totals AS (SELECT CAST(event_time AS DATE) AS event_date, province, ad_id, count(*) AS click_count
+           FROM eligible GROUP BY ALL)
+SELECT event_date, province, CAST(rank AS INTEGER) AS rank, ad_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_date, province ORDER BY click_count DESC, ad_id) AS rank
+  FROM totals) WHERE rank <= 3"""

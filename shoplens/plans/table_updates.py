@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.config import new_work_dir
 from shoplens.operators import ads as D
 from shoplens.plans import ad_reports as R
+from shoplens.plans.ad_reports import ACCEPTED_CLICKS_CTE, VALID_CLICKS_CTE
 from shoplens.schemas import AD_BLACKLIST, AD_CLICK_TREND, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
 from shoplens.sinks import ad_tables as T
 from shoplens.sinks.tables import (insert_new_keys, replace_groups, replace_table, upsert_accumulate,
@@ -91,3 +92,58 @@ def accepted_user_ad_counts(spark: SparkSession, root: str, threshold: int = 100
     counters the live stream leaves behind."""
     return merged_user_ad_counts(read_table(spark, root, "ad_user_click_count"),
                                  D.user_ad_daily_clicks(R.accepted_ad_clicks(spark, root, threshold)))
+
+
+# DuckDB SQL stating what the merged tables hold, threshold 100.
+_STORED_COUNTS = r"""
+stored_rows AS (
+  SELECT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, user_id, ad_id, click_count FROM ad_user_click_count)"""
+
+UPSERT_USER_AD_CLICKS_SQL = "WITH " + VALID_CLICKS_CTE + "," + _STORED_COUNTS + r"""
+SELECT date, user_id, ad_id, CAST(sum(click_count) AS BIGINT) AS click_count FROM (
+  SELECT * FROM stored_rows
+  UNION ALL
+  SELECT CAST(event_time AS DATE), user_id, ad_id, count(*) FROM eligible GROUP BY ALL)
+GROUP BY ALL"""
+
+ACCEPTED_USER_AD_COUNTS_SQL = "WITH " + ACCEPTED_CLICKS_CTE + "," + _STORED_COUNTS + r"""
+SELECT date, user_id, ad_id, CAST(sum(click_count) AS BIGINT) AS click_count FROM (
+  SELECT * FROM stored_rows
+  UNION ALL
+  SELECT CAST(event_time AS DATE), user_id, ad_id, count(*) FROM accepted GROUP BY ALL)
+GROUP BY ALL"""
+
+UPSERT_AD_STAT_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r""",
+stored_rows AS (
+  SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, province, city, ad_id, click_count FROM ad_stat)
+SELECT s.* FROM stored_rows s
+WHERE NOT EXISTS (SELECT 1 FROM city_totals t WHERE t.event_date = s.date AND t.province = s.province
+                                               AND t.city = s.city AND t.ad_id = s.ad_id)
+UNION ALL
+SELECT event_date, province, city, ad_id, click_count FROM city_totals"""
+
+UPSERT_AD_CLICK_TREND_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r""",
+stored_rows AS (
+  SELECT CAST(try_strptime(date, '%Y%m%d') AS DATE) AS date, TRY_CAST(hour AS INTEGER) AS hour,
+         TRY_CAST(minute AS INTEGER) AS minute, ad_id, click_count FROM ad_click_trend),
+new_rows AS (
+  SELECT CAST(minute_start AS DATE) AS date, CAST(hour(minute_start) AS INTEGER) AS hour,
+         CAST(minute(minute_start) AS INTEGER) AS minute, ad_id, click_count FROM minutes)
+SELECT s.* FROM stored_rows s
+WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.date = s.date AND n.hour = s.hour
+                                             AND n.minute = s.minute AND n.ad_id = s.ad_id)
+UNION ALL SELECT * FROM new_rows"""
+
+REPLACE_PROVINCE_TOP3_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r""",
+stored_rows AS (
+  SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, province, ad_id, click_count FROM ad_province_top3),
+top AS (
+  SELECT event_date AS date, province, ad_id, click_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_date, province ORDER BY click_count DESC, ad_id) AS rank
+    FROM province_totals) WHERE rank <= 3)
+SELECT s.* FROM stored_rows s
+WHERE NOT EXISTS (SELECT 1 FROM top t WHERE t.date = s.date AND t.province = s.province)
+UNION ALL SELECT * FROM top"""
+
+EXTEND_BLACKLIST_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r"""
+SELECT user_id FROM ad_blacklist UNION SELECT user_id FROM bans"""
