@@ -121,13 +121,12 @@ class EpochState:
         spec = self.specs[name]
         if upto is None or upto < 0:
             return self.spark.createDataFrame([], spec.schema)
+        # The snapshot of the previous generation plus this generation's deltas
+        # up to ``upto``; this generation's own snapshot is written only at the
+        # commit of its last epoch, after that epoch has read its state.
         gen = self._gen(upto)
-        last_full = gen - 1 if upto % self.generation != self.generation - 1 else gen
-        base = self._snapshot(spec, last_full, days)
-        if last_full == gen:
-            merged = base
-        else:
-            merged = self._merge(spec, base.unionByName(self._deltas(spec, gen, upto, days)))
+        base = self._snapshot(spec, gen - 1, days)
+        merged = self._merge(spec, base.unionByName(self._deltas(spec, gen, upto, days)))
         return merged.select(*spec.schema.fieldNames())
 
     def _write_snapshot(self, spec: TableSpec, epoch: int) -> None:
