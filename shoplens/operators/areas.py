@@ -1,7 +1,7 @@
 """The most-clicked products of each area.
 
-Product clicks are located with the city dimension (a small fixed table, so
-broadcast), counted per (area, product) with the sorted distinct list of
+Product clicks are located with the city dimension (broadcast by Spark when
+its measured size is under the broadcast threshold, shuffled otherwise), counted per (area, product) with the sorted distinct list of
 city labels, enriched with product name and own-or-third-party status, and
 ranked per area.  Products are joined after aggregating, so the join sees one
 row per (area, product) instead of one per click.
@@ -27,7 +27,7 @@ def product_clicks(actions: DataFrame, *keep: str) -> DataFrame:
 
 def clicks_with_area(clicks: DataFrame, cities: DataFrame, *keep: str) -> DataFrame:
     """Clicks of known cities with city name and area; others are dropped."""
-    return clicks.join(F.broadcast(cities.select("city_id", "city_name", "area")), "city_id") \
+    return clicks.join(cities.select("city_id", "city_name", "area"), "city_id") \
         .select(*keep, "city_id", "city_name", "area", "product_id")
 
 

@@ -103,10 +103,10 @@ def top_sessions_per_category(clicks: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_categories_by_area(actions: DataFrame, cities: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most popular categories of each area.  Cities are a small
-    fixed dimension and are broadcast; actions of null or unknown cities are
+    """The ``k`` most popular categories of each area.  Spark broadcasts the
+    cities when their measured size is under the broadcast threshold; actions of null or unknown cities are
     dropped and a null area is one area."""
-    located = actions.join(F.broadcast(cities.select("city_id", "area")), "city_id")
+    located = actions.join(cities.select("city_id", "area"), "city_id")
     counted = category_events(located, "area").groupBy("area", "category_id").agg(*_kind_counts())
     w = Window.partitionBy("area").orderBy(
         F.desc("click_count"), F.desc("order_count"), F.desc("pay_count"), F.asc("category_id"))
