@@ -102,6 +102,12 @@ class AdStreamJob:
         st = self.state
         raw = batch.dropDuplicates(["log_offset"]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if raw.isEmpty():
+                # A micro-batch without records (Spark runs one to advance the
+                # de-duplication watermark) changes no table; it only commits,
+                # which still closes a generation with its snapshot.
+                st.commit(epoch)
+                return
             st.write("rejects", reject_records(raw), epoch)
             clicks = parse_records(raw, self.batch_seconds)
             # The event days of the micro-batch: a handful of values, so they
