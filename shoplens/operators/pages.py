@@ -45,9 +45,9 @@ def _steps_array(pairs: Sequence[tuple], *tags: tuple[str, object]) -> Column:
 def page_transitions(actions: DataFrame, *keys: str) -> DataFrame:
     """One row per consecutive pair of pages within a session, in time order.
 
-    The window is partitioned by session, which the clean actions are already
-    hash-partitioned on, so no further shuffle is planned.  ``keys`` are extra
-    partition columns (such as ``date``) that cut sessions further."""
+    The window is partitioned by session, so one session's actions are
+    ordered in one task.  ``keys`` are extra partition columns (such as
+    ``date``) that cut sessions further."""
     part = [*keys, "session_id"]
     w = Window.partitionBy(*part).orderBy("action_time", "page_id")
     paired = actions.select(

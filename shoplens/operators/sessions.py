@@ -2,8 +2,9 @@
 depth shares of the session report.
 
 A session is every action sharing a ``session_id``; there is no gap-based
-sessionisation.  The summary is one aggregate over the clean actions, which
-arrive hash-partitioned by session, so it adds no shuffle of its own.
+sessionisation.  The summary is one aggregate over the clean actions with a
+map-side partial step, so a busy session sends one partial row per task to
+the shuffle rather than all its actions.
 """
 
 from __future__ import annotations

@@ -36,13 +36,15 @@ def _in_range(raw: DataFrame, dates: DateRange) -> DataFrame:
     return raw
 
 
-def distinct_by_session(raw: DataFrame) -> DataFrame:
-    """Exact repeated rows collapsed into one, hash-partitioned by session.
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """Exact repeated rows collapsed into one.
 
-    The de-duplication shuffles on ``session_id`` alone, which also satisfies
-    the distribution of every later per-session aggregate, window or join, so
-    session reports pay for one shuffle of the log, not two."""
-    return raw.repartition("session_id").dropDuplicates()
+    The shuffle hashes the whole row, so the rows of a busy session or user
+    spread over all tasks, and copies collapse in each map task before the
+    shuffle, so even a row copied many times sends one row per task.  Later
+    per-session work aggregates with its own map-side partial step, or lets
+    adaptive execution split a skewed join partition."""
+    return raw.dropDuplicates()
 
 
 def type_actions(raw: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def clean_actions(raw: DataFrame, dates: DateRange = DateRange()) -> DataFrame:
 
     Exact repeated rows count once; rows with an unreadable ``action_time``
     or day are left out.  Sessions crossing the range edge are cut."""
-    typed = type_actions(distinct_by_session(_in_range(raw, dates)))
+    typed = type_actions(distinct_rows(_in_range(raw, dates)))
     return typed.where(F.col("date").isNotNull() & F.col("action_time").isNotNull())
 
 
