@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import substring_dedup
+from shoplens.llm import bpe, decontaminate, simhash, substring_dedup
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +20,29 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without passages of 35 or more words that recur anywhere."""
     kept = substring_dedup.remove_repeated_passages(spark, read_corpus(spark, root, "documents"), length=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by fingerprints at most two bits apart."""
+    groups = simhash.near_duplicate_groups(spark, read_corpus(spark, root, "documents"), shingle_words=3,
+                                           max_distance=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
+
+
+def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``tokenizers`` is the folder of the rank file, TOKENIZER_DIR if not given."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    encoded = bpe.encode(spark, read_corpus(spark, root, "documents"), ranks)
+    return bpe.decode(spark, encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its edits."""
+    return decontaminate.find_leaks(spark, read_corpus(spark, root, "documents"),
+                                    read_corpus(spark, root, "benchmark"))
