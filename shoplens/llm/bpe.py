@@ -12,6 +12,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ NO_RANK = np.iinfo(np.int32).max
 #: Longer pieces are merged one by one with a heap: a matrix would take the
 #: square of their length.
 LONGEST_ROW = 256
+#: Distinct pieces that a task remembers before it starts afresh.
+REMEMBERED = 200_000
+#: Token ids that are decoded at once.
+IDS_AT_ONCE = 1 << 19
 
 
 class Vocabulary:
@@ -199,6 +204,30 @@ def gather(values: np.ndarray, begins: np.ndarray, which: np.ndarray) -> tuple[n
     return values[at], ends
 
 
+class PieceIds:
+    """The ids of the pieces met so far; new ones are encoded together."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.clear()
+
+    def clear(self) -> None:
+        self.index: dict[str, int] = {}
+        self.ids, self.begins = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+
+    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts back to back, and where each text's begin."""
+        if len(self.index) > REMEMBERED:
+            self.clear()
+        index, known = self.index, len(self.index)
+        which = np.array([index.setdefault(piece, len(index)) for text in texts for piece in text], dtype=np.int64)
+        ids, begins = encode_pieces(self.vocabulary, [piece.encode() for piece in islice(index, known, None)])
+        self.begins = np.r_[self.begins, self.begins[-1] + begins[1:]]
+        self.ids = np.r_[self.ids, ids]
+        out, ends = gather(self.ids, self.begins, which)
+        return out, np.r_[0, ends][np.r_[0, np.cumsum([len(text) for text in texts])].astype(np.int64)]
+
+
 def encode(spark: SparkSession, documents: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of every whole text in order.
 
@@ -209,25 +238,29 @@ def encode(spark: SparkSession, documents: DataFrame, rank_file: str, pattern: s
     shared = spark.sparkContext.broadcast(Vocabulary.read(spark, rank_file))
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, split = shared.value, regex.compile(pattern).findall
+        pieces, split = PieceIds(shared.value), regex.compile(pattern).findall
         for batch in batches:
-            for part in rolling.slices(batch, "text", 2 << 20):
-                index: dict[str, int] = {}
-                which, ends = [], [0]
-                for text in part.column("text"):
-                    which += [index.setdefault(piece, len(index)) for piece in split(text.as_py() or "")]
-                    ends.append(len(which))
-                ids, begins = encode_pieces(vocabulary, [piece.encode() for piece in index])
-                ids, at = gather(ids, begins, np.array(which, dtype=np.int64))
-                offsets = np.r_[0, at][ends].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))],
-                    ["doc_id", "ids"])
+            for part in rolling.slices(batch, "text"):
+                ids, begins = pieces.encode([split(text.as_py() or "") for text in part.column("text")])
+                lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         tokens, "doc_id long, ids array<int>")
 
 
+def id_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with about IDS_AT_ONCE ids each."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + IDS_AT_ONCE, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def decode(spark: SparkSession, encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded (doc_id, ids)`` with ``decoded``, the bytes that the ids stand
     for.  An id that the vocabulary lacks stands for no bytes."""
@@ -235,7 +268,7 @@ def decode(spark: SparkSession, encoded: DataFrame, rank_file: str) -> DataFrame
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, begins = shared.value.token_bytes
-        for batch in batches:
+        for batch in id_slices(batches):
             lists = batch.column("ids")
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             ids = np.where((ids < 0) | (ids >= len(begins) - 1), len(begins) - 1, ids)
