@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, simhash, substring_dedup
+from shoplens.llm import bpe, decontaminate, quality, simhash, substring_dedup, url_filter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -46,3 +46,22 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and its edits."""
     return decontaminate.find_leaks(spark, read_corpus(spark, root, "documents"),
                                     read_corpus(spark, root, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    documents = read_corpus(spark, root, "documents")
+    return quality.judge(documents, quality.rules_from(documents, read_corpus(spark, root, "labels")))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page allowed or blocked by its address.
+
+    The labels of a page's id tell how it turned out: good if of quality and
+    not toxic."""
+    pages = read_corpus(spark, root, "pages").select("page_id", "url")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    outcomes = pages.join(read_corpus(spark, root, "labels").select(F.col("doc_id").alias("page_id"),
+                                                                    good.alias("good")), "page_id")
+    return url_filter.judge_urls(pages, outcomes, allow=["com/", "www.example.com/en/"],
+                                 block=["example.com/en/", "net/es/", "net/fr/"])
