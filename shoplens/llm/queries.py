@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, quality, simhash, substring_dedup, url_filter
+from shoplens.llm import bpe, decontaminate, html_text, pii, quality, simhash, substring_dedup, url_filter
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -65,3 +65,25 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
                                                                     good.alias("good")), "page_id")
     return url_filter.judge_urls(pages, outcomes, allow=["com/", "www.example.com/en/"],
                                  block=["example.com/en/", "net/es/", "net/fr/"])
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds addresses, card and phone numbers."""
+    found = pii.find_personal_data(read_corpus(spark, root, "documents").select("doc_id", "text"))
+    kinds = F.array(*[F.lit(kind) for kind in pii.KINDS])
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s.kind], s.start, s.end)), ",")
+
+    def count(kind: str):
+        number = pii.KINDS.index(kind)
+        return F.size(F.filter("sure", lambda s: s.kind == number)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("sure"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = html_text.extract_text(read_corpus(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
