@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, decontaminate, html_text, pii, quality, simhash, substring_dedup, url_filter
+from shoplens.llm import (bpe, decontaminate, html_text, pii, quality, simhash, substring_dedup, suffix_dedup,
+                          url_filter)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -87,3 +88,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = html_text.extract_text(read_corpus(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without strings of 400 or more bytes that recur anywhere."""
+    kept = suffix_dedup.remove_repeated_bytes(spark, read_corpus(spark, root, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
