@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bpe, decontaminate, html_text, pii, quality, simhash, substring_dedup, suffix_dedup,
-                          url_filter)
+from shoplens.llm import (bpe, decontaminate, html_text, pii, quality, secrets, simhash, substring_dedup,
+                          suffix_dedup, url_filter)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -94,3 +94,20 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Documents without strings of 400 or more bytes that recur anywhere."""
     kept = suffix_dedup.remove_repeated_bytes(spark, read_corpus(spark, root, "documents"), length=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    documents = read_corpus(spark, root, "documents")
+    found = secrets.find_secrets(documents, secrets.train(documents))
+    kinds = F.array(*[F.lit(kind) for kind in secrets.KINDS])
+
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s.kind], s.start, s.end)), ",")
+
+    def count(kind: str):
+        number = secrets.KINDS.index(kind)
+        return F.size(F.filter("sure", lambda s: s.kind == number)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(listed("sure"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
