@@ -164,6 +164,27 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
     return found
 
 
+def remove_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, q: int = 12,
+                 edit_rate: float = 0.05) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark item, unchanged; see
+    :func:`find_leaks` for what counts as holding one."""
+
+    def clean(shared):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in rolling.slices(batch, "text"):
+                    leaks = leaks_in(shared.value, *rolling.text_buffer(part.column("text")))
+                    kept = np.ones(part.num_rows, dtype=bool)
+                    kept[[row for row, *_ in leaks]] = False
+                    yield part.filter(pa.array(kept))
+        return keep
+
+    items_of = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    for items in item_blocks(items_of, q, edit_rate):
+        documents = documents.mapInArrow(clean(spark.sparkContext.broadcast(items)), documents.schema)
+    return documents
+
+
 def _search(shared):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value

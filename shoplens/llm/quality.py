@@ -211,7 +211,17 @@ def judge(documents: DataFrame, rules: list[Rule]) -> DataFrame:
     in repeated runs; else the learned list decides.  A null or empty text has
     no words and fails.  Repeated rows are judged alike, other columns ignored.
     """
-    counted = _flat(with_statistics(documents.select("doc_id", "text")), "doc_id")
+    return _judged(documents.select("doc_id", "text"), rules, "doc_id").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def _judged(documents: DataFrame, rules: list[Rule], *columns: str) -> DataFrame:
+    counted = _flat(with_statistics(documents), *columns)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return counted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                          failed.alias("base_failed"), (~failed & ~rejected(rules)).alias("kept"))
+    return counted.select("*", failed.alias("base_failed"), (~failed & ~rejected(rules)).alias("kept"))
+
+
+def keep_good(documents: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``documents`` that :func:`judge` keeps, unchanged."""
+    whole = documents.select(F.struct("*").alias("document"), "text")
+    return _judged(whole, rules, "document").where("kept").select("document.*")

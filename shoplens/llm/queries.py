@@ -31,16 +31,24 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
                          "component_id")
 
 
-def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of every document's token ids and of the text they decode to.
+def rank_file(tokenizers: str | None = None) -> str:
+    """The rank file in the folder ``tokenizers``, TOKENIZER_DIR if not given."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
 
-    ``tokenizers`` is the folder of the rank file, TOKENIZER_DIR if not given."""
-    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    encoded = bpe.encode(spark, read_corpus(spark, root, "documents"), ranks)
+def tokenized(spark: SparkSession, documents: DataFrame, ranks: str) -> DataFrame:
+    """The token ids of every document, with digests of them and of the text
+    they decode to."""
+    encoded = bpe.encode(spark, documents, ranks)
     return bpe.decode(spark, encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
+
+
+def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    return tokenized(spark, read_corpus(spark, root, "documents"), rank_file(tokenizers)).drop("ids")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.config import new_work_dir
 from shoplens.llm import rolling
@@ -48,19 +49,18 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return sum(1 << i for i in np.flatnonzero(2 * votes > len(hashes)).tolist())
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row of ``documents (doc_id, text)``."""
+def signed(documents: DataFrame, shingle_words: int, name: str) -> DataFrame:
+    """``documents`` with the fingerprint of ``text`` in a last column."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = rolling.text_buffer(batch.column("text"))
             signs = [fingerprint(data[a:b].tobytes(), shingle_words) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.array(signs, dtype=np.uint64).view(np.int64))],
-                ["doc_id", "fingerprint"])
+                [*batch.columns, pa.array(np.array(signs, dtype=np.uint64).view(np.int64))],
+                [*batch.schema.names, name])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        sign, "doc_id long, fingerprint long")
+    return documents.mapInArrow(sign, StructType([*documents.schema, StructField(name, LongType())]))
 
 
 def links(signs: DataFrame, max_distance: int) -> DataFrame:
@@ -95,10 +95,33 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame, shingle_wor
     of such rows alone has a null ``component_id``.
     """
     path = new_work_dir(spark, "fingerprints")
-    fingerprints(documents, shingle_words).write.option("compression", "zstd").parquet(path)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    signed(texts, shingle_words, "fingerprint").drop("text").write.option("compression", "zstd").parquet(path)
     signs = spark.read.schema("doc_id long, fingerprint long").parquet(path)
     roots = connected_components(spark, links(signs, max_distance))
     rooted = signs.join(roots, signs.fingerprint == roots.node, "left").select(
         "doc_id", "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(least, "root").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_group(spark: SparkSession, documents: DataFrame, shingle_words: int = 3,
+                       max_distance: int = 2) -> DataFrame:
+    """One row of every group of near duplicates, unchanged: the one with the
+    least ``doc_id``, or any if none of the group has one.
+
+    The groups are those of :func:`near_duplicate_groups`.  The row is picked
+    by an aggregate with a map-side step, so a large group sends one row per
+    task."""
+    name = "fingerprint"
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    path = new_work_dir(spark, "signed-documents")
+    signed(documents, shingle_words, name).write.option("compression", "zstd").parquet(path)
+    rows = spark.read.parquet(path)
+    roots = connected_components(spark, links(rows.select(F.col(name).alias("fingerprint")), max_distance))
+    packed = rows.select(F.col(name).alias("sign"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    return (packed.join(roots, packed.sign == roots.node, "left")
+            .groupBy(F.coalesce("root", "sign").alias("group"))
+            .agg(F.min_by("document", F.struct(F.col("document.doc_id").isNull(), "document.doc_id")).alias("document"))
+            .select("document.*"))
