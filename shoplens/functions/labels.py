@@ -35,8 +35,11 @@ def product_status(extend_info: Column) -> Column:
     """``Self`` when the JSON object's top-level ``product_status`` is the
     number 0 or the string "0", else ``Third Party``; unreadable JSON, a
     missing field and null are Third Party and never fail the job."""
-    status = F.get_json_object(extend_info, "$.product_status")
-    return F.when(status == F.lit("0"), F.lit(SELF_OPERATED)).otherwise(F.lit(THIRD_PARTY))
+    # In brackets, text after the object makes the whole invalid or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), extend_info, F.lit("]")))
+    status = F.try_variant_get(parsed, "$[0].product_status", "string")
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone & ((status == "0") | status.rlike(r"^-?0\.0+$")), F.lit(SELF_OPERATED)).otherwise(F.lit(THIRD_PARTY))
 
 
 def city_label(city_id: Column, city_name: Column) -> Column:

@@ -82,7 +82,7 @@ log AS (SELECT DISTINCT ON (log_offset) * FROM ad_click_log ORDER BY log_offset)
 parts AS (SELECT *, string_split(value, ' ') AS f FROM log),
 checked AS (
   SELECT *, len(f) = 5
-        AND regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+        AND regexp_full_match(f[1], '[0-9]+') AND coalesce(TRY_CAST(f[1] AS BIGINT) <= 253402300799999, false)
         AND f[2] <> '' AND f[3] <> ''
         AND regexp_full_match(f[4], '[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
         AND regexp_full_match(f[5], '[0-9]+') AND TRY_CAST(f[5] AS BIGINT) IS NOT NULL AS ok

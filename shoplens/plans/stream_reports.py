@@ -17,17 +17,20 @@ from shoplens.sources.tables import read_table
 from shoplens.streaming import fixed_blacklist as X
 from shoplens.streaming.ad_stream import AdStreamJob, start_ad_stream
 
-LOG_FILES = "ad_click_log.parquet"
+
+def log_path(root: str) -> str:
+    """The stored log: one Parquet file or a folder of part files."""
+    return f"{root.rstrip('/')}/ad_click_log.parquet"
 
 
 def run_ad_stream(spark: SparkSession, root: str, log_dir: str | None = None, *,
-                  glob: str | None = LOG_FILES, threshold: int = 100,
+                  glob: str | None = None, threshold: int = 100,
                   max_files_per_trigger: int | None = None, work: str | None = None,
                   generation: int = 50) -> AdStreamJob:
     """Runs the ad stream job to the end of the log and returns it."""
     work = work or new_work_dir(spark, "ad_stream")
     job = AdStreamJob(spark, root, f"{work}/state", threshold, generation=generation)
-    query = start_ad_stream(job, log_dir or root, f"{work}/checkpoint", glob=glob,
+    query = start_ad_stream(job, log_dir or log_path(root), f"{work}/checkpoint", glob=glob,
                             max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return job
@@ -46,7 +49,7 @@ def stream_blacklist(spark: SparkSession, root: str) -> DataFrame:
 def _fixed(spark: SparkSession, root: str, name: str, specs,
            event_time_delay: str | None = None) -> tuple[DataFrame, X.KeyedStream, str]:
     work = new_work_dir(spark, name)
-    clicks = X.eligible_clicks(spark, root, read_table(spark, root, "ad_blacklist"), glob=LOG_FILES,
+    clicks = X.eligible_clicks(spark, log_path(root), read_table(spark, root, "ad_blacklist"),
                                event_time_delay=event_time_delay)
     return clicks, X.KeyedStream(spark, f"{work}/sink", specs), f"{work}/checkpoint"
 

@@ -15,6 +15,8 @@ from shoplens.functions.timekeys import micro_batch_id
 from shoplens.sources.tables import read_table
 
 DIGITS = r"^[0-9]+\z"
+#: The end of the year 9999, in epoch milliseconds.
+LAST_TIME = 253402300799999
 
 CLICK_COLUMNS = ["log_offset", "arrival_time", "event_time", "province", "city",
                  "user_id", "ad_id", "batch_id"]
@@ -35,13 +37,13 @@ def _long_field(fields: Column, i: int) -> Column:
 
 def valid_record(value: Column) -> Column:
     """Exactly five single-space separated fields; the first, fourth and fifth
-    are decimal digits that fit a long, the second and third not empty.
-    Nothing is trimmed."""
+    are decimal digits that fit a long, the second and third not empty, and the
+    time lies before the year 10000.  Nothing is trimmed."""
     fields = _fields(value)
     return (
         value.isNotNull()
         & (F.size(fields) == 5)
-        & _long_field(fields, 0).isNotNull()
+        & F.coalesce(_long_field(fields, 0) <= LAST_TIME, F.lit(False))
         & (F.length(F.get(fields, 1)) > 0)
         & (F.length(F.get(fields, 2)) > 0)
         & _long_field(fields, 3).isNotNull()

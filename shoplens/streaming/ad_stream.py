@@ -38,7 +38,7 @@ from shoplens.sinks import ad_tables
 from shoplens.sinks.tables import insert_new_keys, replace_groups, upsert_accumulate, upsert_overwrite
 from shoplens.sources.ad_log import parse_records, reject_records
 from shoplens.sources.tables import read_table
-from shoplens.streaming.source import ad_log_stream
+from shoplens.streaming.source import RECORD_KEY, ad_log_stream, without_copies
 from shoplens.streaming.state import EpochState, TableSpec
 
 BANS = T.StructType([T.StructField("user_id", T.LongType()),
@@ -100,7 +100,7 @@ class AdStreamJob:
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         st = self.state
-        raw = batch.dropDuplicates(["log_offset"]).persist(StorageLevel.MEMORY_AND_DISK)
+        raw = batch.dropDuplicates(RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if raw.isEmpty():
                 # A micro-batch without records (Spark runs one to advance the
@@ -197,19 +197,18 @@ class AdStreamJob:
         return upsert_overwrite(self.stored_trend, minutes, ["date", "hour", "minute", "ad_id"])
 
     def rejects(self) -> DataFrame:
-        return self.state.read("rejects", self._upto()).dropDuplicates(["log_offset"])
+        return self.state.read("rejects", self._upto()).dropDuplicates(RECORD_KEY)
 
 
 def start_ad_stream(job: AdStreamJob, log_dir: str, checkpoint: str, *, glob: str | None = None,
-                    max_files_per_trigger: int | None = None, dedup_delay: str = "1 hour",
+                    max_files_per_trigger: int | None = None, dedup_delay: str | None = None,
                     available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
     """Starts the job over the log files landing in ``log_dir``.
 
     ``available_now`` processes what is there and stops (a replay, or a
     catch-up run); otherwise a micro-batch runs every ``interval``."""
     stream = ad_log_stream(job.spark, log_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    deduped = stream.withWatermark("arrival_time", dedup_delay).dropDuplicatesWithinWatermark(["log_offset"])
-    writer = (deduped.writeStream.foreachBatch(job.process_batch)
+    writer = (without_copies(stream, dedup_delay).writeStream.foreachBatch(job.process_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

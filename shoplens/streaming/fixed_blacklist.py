@@ -19,7 +19,7 @@ from shoplens.operators import ads as D
 from shoplens.sinks import ad_tables
 from shoplens.sinks.tables import upsert_accumulate
 from shoplens.sources.ad_log import parse_records
-from shoplens.streaming.source import ad_log_stream
+from shoplens.streaming.source import RECORD_KEY, ad_log_stream, without_copies
 from shoplens.streaming.state import EpochState, TableSpec
 
 
@@ -44,20 +44,18 @@ TOP_SPEC = TableSpec("province_top3", T.StructType([
 
 def eligible_clicks(spark: SparkSession, log_dir: str, blacklist: DataFrame, *,
                     glob: str | None = None, max_files_per_trigger: int | None = None,
-                    dedup_delay: str = "1 hour", event_time_delay: str | None = None) -> DataFrame:
+                    dedup_delay: str | None = None, event_time_delay: str | None = None) -> DataFrame:
     """Valid clicks of users not on the fixed blacklist, as a stream; a record
     delivered twice counts once (copies share arrival and event time).
 
-    A query has one watermark: on arrival time by default, which bounds only
-    the de-duplication state; on event time when ``event_time_delay`` is set,
-    which also lets later aggregates drop days past the delay."""
+    Without a delay no record is ever too late.  ``event_time_delay`` sets a
+    watermark on event time, which lets later aggregates drop days past it."""
     stream = ad_log_stream(spark, log_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
     if event_time_delay:
         clicks = (parse_records(stream).withWatermark("event_time", event_time_delay)
-                  .dropDuplicatesWithinWatermark(["log_offset"]))
+                  .dropDuplicatesWithinWatermark(RECORD_KEY))
     else:
-        deduped = stream.withWatermark("arrival_time", dedup_delay).dropDuplicatesWithinWatermark(["log_offset"])
-        clicks = parse_records(deduped)
+        clicks = parse_records(without_copies(stream, dedup_delay))
     return D.drop_blacklisted(clicks, blacklist)
 
 

@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 from shoplens.schemas import AD_CLICK_LOG
 
 
+#: Offsets count up within a partition of the log.
+RECORD_KEY = ["log_partition", "log_offset"]
+
+
+def without_copies(stream: DataFrame, delay: str | None = None) -> DataFrame:
+    """Each log record once, however late it arrives.
+
+    The keys seen so far are kept as state, so a long-running stream needs a
+    state store on disk.  A ``delay`` bounds that state, but records that
+    arrive further behind the newest are then lost."""
+    if delay is None:
+        return stream.dropDuplicates(RECORD_KEY)
+    return stream.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
 def ad_log_stream(spark: SparkSession, folder: str, *, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Log records from the Parquet files landing in ``folder`` (and below)."""
