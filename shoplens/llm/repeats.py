@@ -81,7 +81,7 @@ def runs(documents: DataFrame, window: Window) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in rolling.slices(batch, "text"):
+            for part in rolling.slices(batch, "text", 1 << 18):
                 anchor, context, text, first, n = runs_of(*rolling.text_buffer(part.column("text")), window)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)),
@@ -96,9 +96,13 @@ def shared_runs(spark: SparkSession, documents: DataFrame, window: Window) -> Da
     """The runs whose anchor occurs more than once, kept as a table in the
     session's shared folder, as several later steps read them.
 
-    Anchors are counted with a map-side step and the runs joined to the
-    counts, so adaptive execution can split a very common anchor."""
-    found = runs(documents, window)
+    All runs are written first, so the texts are searched once and no Python
+    process works beside the shuffles.  Anchors are counted with a map-side
+    step and the runs joined to the counts, so adaptive execution can split a
+    very common anchor."""
+    path = new_work_dir(spark, "runs")
+    runs(documents, window).write.option("compression", "zstd").parquet(path)
+    found = spark.read.schema(RUN_COLUMNS).parquet(path)
     common = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor")
     path = new_work_dir(spark, "shared-runs")
     found.join(common, "anchor").write.option("compression", "zstd").parquet(path)

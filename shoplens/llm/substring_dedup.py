@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from shoplens.llm import repeats, rolling
 from shoplens.llm.repeats import Window
 
-ANCHOR_WORDS = 5
+#: Longer anchors are shared by chance less often, but there are more of them.
+ANCHOR_WORDS = 8
 
 
 def _extensions(documents: DataFrame, contexts: DataFrame, window: Window) -> DataFrame:
@@ -31,7 +32,7 @@ def _extensions(documents: DataFrame, contexts: DataFrame, window: Window) -> Da
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("found").is_valid())
-            for part in rolling.slices(batch, "text"):
+            for part in rolling.slices(batch, "text", 1 << 18):
                 sums, base, firsts = repeats.hashed_units(*rolling.text_buffer(part.column("text")), "word")
                 row, run = repeats.flat(part.column("found"))
                 n = run["n"].astype(np.int64)
@@ -67,10 +68,15 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, length:
         window = Window("word", length, length - 62)
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     shared = repeats.shared_runs(spark, documents.where("doc_id is not null"), window)
-    extensions = _extensions(documents, repeats.distinct_contexts(shared), window)
+    contexts = repeats.distinct_contexts(shared)
+    extensions = _extensions(documents, contexts, window)
     repeated = extensions.groupBy("anchor", "words").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
-    places = (extensions.join(repeated, ["anchor", "words"])
-              .groupBy("anchor", "context").agg(F.bit_or("place").alias("places")))
+    # All windows of a context that occurs again are repeats, so only those of
+    # single contexts are looked up.
+    whole = contexts.where("times > 1").selectExpr(
+        "anchor", "context", "shiftrightunsigned(-1L, 64 - at.n) AS places")
+    places = (extensions.where("times = 1").join(repeated, ["anchor", "words"])
+              .groupBy("anchor", "context").agg(F.bit_or("place").alias("places")).union(whole))
     found = repeats.per_document(shared.join(places, ["anchor", "context"]), "first", "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
