@@ -76,7 +76,7 @@ def page_conversion_job(spark: SparkSession, root: str, out_dir: str | None = No
     out = _reports_dir(spark, out_dir)
     task_id = new_task_id()
     actions = actions_in_date_range(spark, root, dates)
-    counts = P.page_transition_counts(P.page_transitions(actions), flow)
+    counts = P.page_transition_counts(P.page_pairs(actions), flow)
     summary = P.conversion_summary(counts, P.entry_page_views(actions, flow))
     append_report(summary, f"{out}/page_split_convert_rate", task_id)
     return _read_task(spark, f"{out}/page_split_convert_rate",

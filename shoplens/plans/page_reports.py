@@ -22,7 +22,7 @@ def page_transitions(spark: SparkSession, root: str, dates: DateRange = DateRang
 
 def page_transition_counts(spark: SparkSession, root: str,
                            flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
-    return P.page_transition_counts(P.page_transitions(actions_in_date_range(spark, root)), flow)
+    return P.page_transition_counts(P.page_pairs(actions_in_date_range(spark, root)), flow)
 
 
 def entry_page_views(spark: SparkSession, root: str, flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
@@ -38,7 +38,7 @@ def conversion_summary(spark: SparkSession, root: str, flow: Sequence[int] = DEF
                        dates: DateRange = DateRange()) -> DataFrame:
     P.check_flow(flow)
     actions = actions_in_date_range(spark, root, dates)
-    counts = P.page_transition_counts(P.page_transitions(actions), flow)
+    counts = P.page_transition_counts(P.page_pairs(actions), flow)
     return P.conversion_summary(counts, P.entry_page_views(actions, flow))
 
 

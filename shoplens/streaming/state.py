@@ -51,9 +51,12 @@ class EpochState:
         return epoch // self.generation
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        """The table at ``path``, empty if nothing was written there yet."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def _with_epoch(self, schema: T.StructType) -> T.StructType:
@@ -99,7 +102,10 @@ class EpochState:
     def _snapshot(self, spec: TableSpec, gen: int, days=None) -> DataFrame:
         if gen < 0:
             return self.spark.createDataFrame([], self._with_epoch(spec.schema))
-        df = self._read(f"{self.root}/_snapshots/{spec.name}/gen={gen}", self._with_epoch(spec.schema))
+        # Every closed generation wrote a snapshot, so a missing one is lost
+        # state and an error, not an empty table.
+        df = self.spark.read.schema(self._with_epoch(spec.schema)).parquet(
+            f"{self.root}/_snapshots/{spec.name}/gen={gen}")
         return self._days(df, spec, days)
 
     def _merge(self, spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from shoplens.operators import ads as D
 from shoplens.schemas import AD_BLACKLIST, AD_CLICK_LOG, AD_CLICK_TREND, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
 from shoplens.sources.ad_log import parse_ad_log
 from shoplens.streaming.ad_stream import AdStreamJob, start_ad_stream
+from shoplens.streaming.state import EpochState, TableSpec
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2018, 6, 23, 10, 0, 0)
@@ -102,6 +105,19 @@ def test_stream_restart_and_replay(spark, stored):
     check(run(spark, stored, work))
 
 
+def test_lost_snapshot_is_an_error(spark):
+    counts = TableSpec("counts", T.StructType([T.StructField("k", T.LongType()), T.StructField("click_count", T.LongType())]),
+                       "sum", ("k",))
+    state = EpochState(spark, tempfile.mkdtemp(prefix="shoplens-state-"), [counts], generation=1)
+    state.write("counts", spark.createDataFrame([(1, 2)], "k long, click_count long"), 0)
+    assert state.read("counts", 0).collect() == [(1, 2)]
+    # The first generation never wrote its snapshot.
+    with pytest.raises(AnalysisException):
+        state.read("counts", 1).collect()
+    state.commit(0)
+    assert state.read("counts", 1).collect() == [(1, 2)]
+
+
 def test_batch_form_equals_stream(spark):
     log = spark.createDataFrame([r for _, r in records()], AD_CLICK_LOG)
     clicks = parse_ad_log(log)
