@@ -1,4 +1,5 @@
-"""Finds benchmark items inside documents, a few edits apart or exact.
+"""Finds benchmark items inside documents, a few edits apart or exact, in any
+letter case.
 
 The q-gram lemma: a passage at most ``e`` edits from an item of length ``m``
 shares at least ``m + 1 - q * (1 + e)`` of its q-grams, and they lie on
@@ -9,6 +10,7 @@ bound are checked by a banded alignment.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,8 @@ CHARACTER = np.uint64(0xA0761D6478BD642F)
 FILTER_BITS = 20
 #: Characters of benchmark text that are searched for in one pass.
 BLOCK = 8_000_000
+#: No code point past the supplementary multilingual plane has a letter case.
+LAST_CASED = 0x1FFFF
 
 
 def gram_keys(points: np.ndarray, q: int) -> np.ndarray:
@@ -31,8 +35,25 @@ def gram_keys(points: np.ndarray, q: int) -> np.ndarray:
     return rolling.gram_hashes(rolling.running_sum(codes, rolling.BYTE_BASE), q, rolling.BYTE_BASE)
 
 
+def folded_case() -> np.ndarray:
+    """For every code point the one that stands for its letter in any case.
+
+    One code point becomes one, so places in a text stay right; letters whose
+    other case is longer, such as the German sharp s, keep their length."""
+    table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    for point in range(LAST_CASED + 1):
+        letter = chr(point)
+        upper = letter.upper()
+        table[point] = ord((upper if len(upper) == 1 else letter).lower()[0])
+    return table
+
+
+FOLDED = folded_case()
+
+
 def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    """The text's code points without their letter case."""
+    return FOLDED[np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)]
 
 
 @dataclass
@@ -145,7 +166,7 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
                edit_rate: float = 0.05) -> DataFrame:
     """``doc_id``, ``item_id``, ``start`` (about where, in characters) and
     ``edits`` for every benchmark item that a document holds, whole, with at
-    most ``edit_rate`` edits a character.
+    most ``edit_rate`` edits a character.  Letter case is no edit.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs
     ``item_id`` and ``text``.  The benchmark is the query set: it is read in
