@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shoplens.llm import suffix_dedup
 from shoplens.llm.substring_dedup import remove_repeated_passages
 from shoplens.llm.suffix_array import common_prefixes, suffix_array
 from shoplens.llm.suffix_dedup import remove_repeated_bytes
@@ -63,6 +65,32 @@ def test_bytes_match_a_direct_count(spark, length):
         (r[0], n, gone, runs, bytes(kept)) for r, (n, gone, runs, kept) in zip(rows, expected))
 
 
+def test_an_anchor_with_many_contexts_is_split():
+    n = 3 * suffix_dedup.SHARD // 700
+    rows = pa.RecordBatch.from_pydict({"anchor": [5] * n, "context": list(range(n)), "copied": [False] * n,
+                                       "bytes": [b"x" * 700] * n, "crowded": [True] * n})
+    shards = list(suffix_dedup._shards([rows]))
+    assert sum(map(len, shards)) == n
+    assert max(sum(len(row[3]) for row in shard) for shard in shards) < 2 * suffix_dedup.SHARD
+
+
+def test_bytes_of_crowded_anchors_match_a_direct_count(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD", 3000)
+    random = np.random.default_rng(11)
+
+    def noise(n: int) -> str:
+        return "".join(random.choice(list("abcdefghij "), n))
+
+    short, long = noise(300), noise(450)
+    texts = [noise(500) + short + noise(500) for _ in range(40)] + [noise(90) + long + noise(500) for _ in range(40)]
+    texts += [texts[0][:950], texts[1][200:], texts[2], texts[2], "tick " * 300, None]
+    rows = [(i, text, "clash", i) for i, text in enumerate(texts)]
+    expected = kept_units([(text or "").encode() for text in texts], 400)
+    got = remove_repeated_bytes(spark, spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted((r[0], *r[1:4], bytes(r[4])) for r in got) == [
+        (i, n, gone, runs, bytes(kept)) for i, (n, gone, runs, kept) in enumerate(expected)]
+
+
 def test_no_rows_and_rows_without_an_id(spark):
     for remove in (remove_repeated_passages, remove_repeated_bytes):
         assert remove(spark, spark.createDataFrame([], SCHEMA)).count() == 0
