@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (bpe, decontaminate, html_text, pii, quality, secrets, simhash, substring_dedup,
-                          suffix_dedup, url_filter)
+from shoplens.llm import (bpe, decontaminate, hard_negatives, html_text, languages, pii, quality, secrets, simhash,
+                          substring_dedup, suffix_dedup, url_filter, whitening)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -119,3 +119,35 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(listed("sure"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def whitened_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's 32 leading whitened components, one row for each."""
+    found = whitening.whiten(spark, read_corpus(spark, root, "embeddings"), components=32, scale=64)
+    component = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "entry")
+    return found.select("vec_id", "n", "deviation", "identity_error", component).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "entry.whitened", "entry.explained",
+        "identity_error")
+
+
+def near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Every seventh embedding takes the next label first, so that some of the
+    closest vectors have another one, as in a set with labelling errors."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_corpus(spark, root, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(spark, vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=10, low=30, high=90,
+                               scale=256)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    ``held_out`` marks the others, on which accuracy can be measured; documents
+    without an id are among them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    documents = read_corpus(spark, root, "documents")
+    model = languages.learn(documents.where(~held_out))
+    return languages.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
+                                                       "sure")
