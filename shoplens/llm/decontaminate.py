@@ -68,7 +68,8 @@ class Items:
     def __post_init__(self) -> None:
         self.points = [code_points(t) for t in self.texts]
         self.lengths = np.array([len(p) for p in self.points], dtype=np.int64)
-        self.edits = (self.lengths * self.edit_rate).astype(np.int64)
+        # Short items get fewer edits, so that the lemma asks for one gram at least.
+        self.edits = np.minimum((self.lengths * self.edit_rate).astype(np.int64), self.lengths // self.q - 1)
         self.least = self.lengths + 1 - self.q * (1 + self.edits)
         grams = [gram_keys(p, self.q) for p in self.points]
         keys = np.concatenate([*grams, np.zeros(0, dtype=np.uint64)])
@@ -111,12 +112,16 @@ def aligned_edits(item: np.ndarray, points: np.ndarray, starts: np.ndarray, widt
     return cost.min(axis=1)
 
 
-def leaks_in(items: Items, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Row, item number, place and edits of the best match of each item in
-    each text."""
+def leaks_in(groups: list[Items], data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item id, place and edits of matches of each item in each text, the
+    best of a row and an item before its others."""
     points = code_points(data.tobytes().decode())
     leads = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-    bounds = leads[bounds]
+    for items in groups:
+        yield from matches(items, points, leads[bounds])
+
+
+def matches(items: Items, points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     at, item, place = items.hits(gram_keys(points, items.q))
     if not len(at):
         return
@@ -144,22 +149,29 @@ def leaks_in(items: Items, data: np.ndarray, bounds: np.ndarray) -> Iterator[tup
                                         bounds[rows[part]], bounds[rows[part] + 1])
         for i in np.lexsort([starts, found, rows]).tolist():
             if found[i] <= edits:
-                yield int(rows[i]), number, int(max(0, starts[i] + edits - bounds[rows[i]])), int(found[i])
+                yield int(rows[i]), items.ids[number], int(max(0, starts[i] + edits - bounds[rows[i]])), int(found[i])
+
 
+def item_blocks(benchmark: DataFrame, q: int, edit_rate: float) -> Iterator[list[Items]]:
+    """Blocks of items, each grouped by the length of their grams: ``q``, or the
+    whole item if it is shorter."""
+    def grouped(rows: list) -> list[Items]:
+        lengths = sorted({min(q, len(row.text)) for row in rows})
+        return [Items([row.item_id for row in rows if min(q, len(row.text)) == n],
+                      [row.text for row in rows if min(q, len(row.text)) == n], n, edit_rate) for n in lengths]
 
-def item_blocks(benchmark: DataFrame, q: int, edit_rate: float) -> Iterator[Items]:
-    ids, texts, size = [], [], 0
+    rows, size = [], 0
     for row in benchmark.toLocalIterator():
-        length = len(row.text)
-        if length + 1 - q * (1 + int(length * edit_rate)) < 1:
-            continue
-        if texts and size + length > BLOCK:
-            yield Items(ids, texts, q, edit_rate)
-            ids, texts, size = [], [], 0
-        ids.append(row.item_id)
-        texts.append(row.text)
-        size += length
-    yield Items(ids, texts, q, edit_rate)
+        if rows and size + len(row.text) > BLOCK:
+            yield grouped(rows)
+            rows, size = [], 0
+        rows.append(row)
+        size += len(row.text)
+    yield grouped(rows)
+
+
+def searched(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''")
 
 
 def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, q: int = 12,
@@ -171,14 +183,14 @@ def find_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame,
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs
     ``item_id`` and ``text``.  The benchmark is the query set: it is read in
     blocks of bounded size, and each block is looked up in one pass over all
-    documents.  Items too short for the lemma (under 30 characters with the
-    defaults) can't be told from chance and are not looked for; null and empty
-    texts hold nothing.  Repeated documents and items give repeated rows.
+    documents.  Items of under ``2 * q`` characters must be held exactly, as the
+    lemma tells nothing about edits in them.  Null and empty texts hold
+    nothing, and null and empty items are held by none.  Repeated documents
+    give repeated rows; items that share an id count as one.
     """
     found = None
-    items_of = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    for items in item_blocks(items_of, q, edit_rate):
+    for items in item_blocks(searched(benchmark), q, edit_rate):
         leaks = documents.mapInArrow(_search(spark.sparkContext.broadcast(items)),
                                      "doc_id long, item_id long, start long, edits long")
         found = leaks if found is None else found.union(leaks)
@@ -200,8 +212,7 @@ def remove_leaks(spark: SparkSession, documents: DataFrame, benchmark: DataFrame
                     yield part.filter(pa.array(kept))
         return keep
 
-    items_of = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    for items in item_blocks(items_of, q, edit_rate):
+    for items in item_blocks(searched(benchmark), q, edit_rate):
         documents = documents.mapInArrow(clean(spark.sparkContext.broadcast(items)), documents.schema)
     return documents
 
@@ -212,12 +223,12 @@ def _search(shared):
         for batch in batches:
             for part in rolling.slices(batch, "text"):
                 best = {}
-                for row, number, start, edits in leaks_in(items, *rolling.text_buffer(part.column("text"))):
-                    if edits < best.get((row, number), (edits + 1,))[0]:
-                        best[row, number] = edits, start
+                for row, item, start, edits in leaks_in(items, *rolling.text_buffer(part.column("text"))):
+                    if edits < best.get((row, item), (edits + 1,))[0]:
+                        best[row, item] = edits, start
                 rows = pa.array([row for row, _ in best], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(rows), pa.array([items.ids[n] for _, n in best], pa.int64()),
+                    [part.column("doc_id").take(rows), pa.array([item for _, item in best], pa.int64()),
                      pa.array([s for _, s in best.values()], pa.int64()),
                      pa.array([e for e, _ in best.values()], pa.int64())],
                     ["doc_id", "item_id", "start", "edits"])

@@ -23,13 +23,14 @@ CLASSES = ("none", *KINDS)
 # A match can only begin where a run of its first characters begins or where
 # the last match ended; saying so keeps long runs linear.
 PATTERNS = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = (r"[0-9](?:[\x20.()-]{0,2}[0-9]){7,}+"
-             r"|[A-Za-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]+)+")
+             r"|(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++"
+             r"(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)++")
 #: Names of common top-level domains, and first digits of card issuers.
 DOMAINS = r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk)$"
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"
@@ -40,6 +41,9 @@ NEARBY = {
     "phone": r"(?i)(phone|tel\b|call|fax|mobile|cell)",
 }
 NEIGHBOURS = 24
+#: Place of the feature that tells whether the check digit is right.
+CHECKED = 4
+RUN = 512
 ROUNDS = 25
 
 
@@ -48,21 +52,38 @@ def _bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _running(steps: Column, before: str, own: str) -> Column:
+    """``ends``, and in ``starts`` for each step the sum of all earlier ones and
+    of its own ``before``."""
+    return F.aggregate(
+        steps, F.struct(F.lit(0).alias("ends"), F.array().cast("array<int>").alias("starts")),
+        lambda done, one: F.struct((done.ends + one[before] + one[own]).alias("ends"),
+                                   F.array_append(done.starts, done.ends + one[before]).alias("starts")))
+
+
+def _starts(lengths: Column) -> Column:
+    """Where each match starts.  Appending copies an array, so long ones are
+    added up in runs of bounded length first."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(lengths), F.lit(RUN)),
+                       lambda i: _running(F.slice(lengths, i, F.lit(RUN)), "before", "own"))
+
+    def shifted(runs: Column) -> Column:
+        ends = F.transform(runs, lambda run: F.struct(F.lit(0).alias("before"), run.ends.alias("own")))
+        return F.flatten(F.zip_with(runs, _running(ends, "before", "own").starts,
+                                    lambda run, start: F.transform(run.starts, lambda at: at + start)))
+    return _bind(runs, shifted)
+
+
 def located(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` with its place in code points and the
     characters around it.
 
     SQL has no function for the places, but the texts between the matches and
     the matches themselves add up to them."""
-    none = F.array().cast("array<int>")
-
     def place(found: Column) -> Column:
-        starts = F.aggregate(
-            F.arrays_zip(found.gaps, found.matches), F.struct(F.lit(0).alias("at"), none.alias("starts")),
-            lambda done, one: F.struct(
-                (done.at + F.length(one.gaps) + F.coalesce(F.length(one.matches), F.lit(0))).alias("at"),
-                F.array_append(done.starts, done.at + F.length(one.gaps)).alias("starts")),
-            lambda done: done.starts)
+        lengths = F.transform(F.arrays_zip(found.gaps, found.matches), lambda one: F.struct(
+            F.length(one.gaps).alias("before"), F.coalesce(F.length(one.matches), F.lit(0)).alias("own")))
+        starts = _bind(lengths, _starts)
         return F.filter(
             F.transform(F.arrays_zip(starts.alias("start"), found.matches.alias("match"), found.gaps.alias("before"),
                                      F.slice(found.gaps, 2, F.size(found.gaps)).alias("after")),
@@ -121,7 +142,7 @@ def votes(c: Column) -> list[Column]:
         F.when(spelled & F.rlike(c.match, F.lit(DOMAINS)), "email").when(
             n.between(15, 19) & F.rlike(digits, F.lit(ISSUERS)), "card"),
         nearby,
-        F.when(~spelled & n.between(15, 19) & luhn(digits), "card"),
+        F.when(~spelled & n.between(15, 19), F.when(luhn(digits), "card").otherwise("none")),
         F.when(~spelled & (F.rlike(c.before, F.lit(r"[\p{L}_=\"'#/]$")) | F.rlike(c.after, F.lit(r"[\p{L}_\"'/]"))), "none"),
         F.when(~spelled & ((n > 19) | (n < 10)), "none"),
     ]
@@ -130,11 +151,19 @@ def votes(c: Column) -> list[Column]:
 def features(c: Column) -> list[Column]:
     """What the classifier sees of a candidate, each as a short string."""
     n = F.length(_digits(c.match))
+
+    def kind_of(character: Column) -> Column:
+        """Letters, white space and characters beyond ASCII as one sign each."""
+        for pattern, sign in ((r"\p{L}", "a"), (r"\s", " "), (r"[^\x20-\x7E]", "?")):
+            character = F.regexp_replace(character, pattern, sign)
+        return character
+
     return [
         F.least(n, F.lit(24)).cast("string"),
         F.left(F.regexp_replace(c.match, "[A-Za-z0-9]+", ""), F.lit(4)),
-        F.regexp_replace(F.regexp_replace(F.right(c.before, F.lit(1)), r"\p{L}", "a"), r"\s", " "),
-        F.regexp_replace(F.regexp_replace(c.after, r"\p{L}", "a"), r"\s", " "),
+        kind_of(F.right(c.before, F.lit(1))),
+        kind_of(c.after),
+        F.when(n.between(15, 19), luhn(_digits(c.match)).cast("string")).otherwise(""),
     ]
 
 
@@ -187,7 +216,7 @@ def train(documents: DataFrame) -> Classifier:
         by_votes[tuple(row.votes)] += row["count"]
     patterns = sorted(by_votes.items(), key=str)
     posterior = dict(zip((said for said, _ in patterns), estimate(patterns)))
-    weights = {k: [defaultdict(float) for _ in range(4)] for k in CLASSES}
+    weights = {k: [defaultdict(float) for _ in counted[0].features] if counted else [] for k in CLASSES}
     totals = dict.fromkeys(CLASSES, 1.0)
     for row in counted:
         for k, p in posterior[tuple(row.votes)].items():
@@ -210,7 +239,9 @@ def classify(c: Column, classifier: Classifier) -> Column:
             table = F.create_map(*[F.lit(x) for pair in logs.items() for x in pair])
             score = score + F.coalesce(F.element_at(table, c.features[i]), F.lit(min(logs.values())))
         scores.append(score)
-    return _bind(F.array(*scores), lambda s: (F.array_position(s, F.array_max(s)) - 2).cast("int"))
+    kind = _bind(F.array(*scores), lambda s: (F.array_position(s, F.array_max(s)) - 2).cast("int"))
+    # No number with a wrong check digit is a card, however much it looks like one.
+    return F.when((kind == KINDS.index("card")) & (c.features[CHECKED] != "true"), -1).otherwise(kind)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
