@@ -32,6 +32,8 @@ ROWS = 1 << 15
 FEWEST_ROWS = 1 << 12
 #: Columns that are read between two looks at the bounds.
 STRIDE = 8
+#: What an answer belongs to.
+ASKED = ("anchor_id", "place", "positive_id", "positive_score")
 
 
 @dataclass
@@ -110,7 +112,7 @@ def _search(scale: int, most: int, negatives: bool):
     """Searches one block of vectors for one block of anchors: the nearest of
     the anchor's label, or those of other labels in each of its windows."""
 
-    def pairs(rows: pa.Table, anchors: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    def pairs(rows: pa.Table, anchors: pa.Table) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
         blocks = _vectors(rows, scale)
         for size, (asked, cells) in _vectors(anchors, scale).items():
             if size not in blocks:
@@ -129,22 +131,22 @@ def _search(scale: int, most: int, negatives: bool):
                     alive[start:end] = False
                     wanted = [Query(w["low"], w["high"], most) for w in ranges]
                     answers = block.answers(anchor, 0, len(alive), alive, wanted)
-                    places = [w["place"] for w in ranges]
+                    places = [(w["place"], w["positive_id"], w["positive_score"]) for w in ranges]
                 else:
                     others = block.ids[start:end] != number
                     answers = block.answers(anchor, start, end, others, [Query(-np.inf, np.inf, most)])
-                    places = [0]
+                    places = [(0, 0, 0)]
                 for place, (ids, scores) in zip(places, answers):
-                    yield number, place, ids, scores
+                    yield (number, *place), ids, scores
 
     def search(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         found = list(pairs(rows, anchors))
-        sizes = [len(ids) for *_, ids, _ in found]
+        asked = np.array([key for key, *_ in found], dtype=np.int64).reshape(-1, len(ASKED))
+        asked = np.repeat(asked, [len(ids) for _, ids, _ in found], axis=0)
         return pa.table({
-            "anchor_id": np.repeat(np.array([f[0] for f in found], dtype=np.int64), sizes),
-            "place": np.repeat(np.array([f[1] for f in found], dtype=np.int32), sizes),
-            "vec_id": np.concatenate([np.zeros(0, dtype=np.int64), *[f[2] for f in found]]),
-            "score": np.concatenate([np.zeros(0), *[f[3] for f in found]]).astype(np.int64)})
+            **dict(zip(ASKED, asked.T)),
+            "vec_id": np.concatenate([np.zeros(0, dtype=np.int64), *[ids for _, ids, _ in found]]),
+            "score": np.concatenate([np.zeros(0), *[scores for *_, scores in found]]).astype(np.int64)})
     return search
 
 
@@ -160,7 +162,7 @@ def _nearest(vectors: DataFrame, anchors: DataFrame, blocks: int, anchor_blocks:
     asked = anchors.toDF(*anchors.columns).select("*", part(anchor_blocks).alias("anchor_block"), every(blocks).alias("block"))
     key = ["block", "anchor_block"]
     found = rows.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(
-        search, "anchor_id long, place int, vec_id long, score long")
+        search, ", ".join(f"{name} long" for name in (*ASKED, "vec_id", "score")))
     best = Window.partitionBy("anchor_id", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.lit(most))
 
@@ -197,13 +199,13 @@ def mine(spark: SparkSession, vectors: DataFrame, is_anchor: Column, positives:
     near = _nearest(rows, anchors, blocks, anchor_blocks, _search(scale, positives, False), positives)
     bound = F.col("score").cast("decimal(38,0)")
     near = near.select(
-        "anchor_id", F.col("rank").alias("place"), F.col("vec_id").alias("positive_id"),
-        F.col("score").alias("positive_score"), F.ceil(bound * low / 100).cast("long").alias("low"),
-        F.floor(bound * high / 100).cast("long").alias("high"))
-    windows = near.where("low <= high").groupBy(F.col("anchor_id").alias("vec_id")).agg(
-        F.collect_list(F.struct("place", "low", "high")).alias("windows"))
+        F.col("anchor_id").alias("vec_id"), F.struct(
+            F.col("rank").alias("place"), F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"),
+            F.ceil(bound * low / 100).cast("long").alias("low"),
+            F.floor(bound * high / 100).cast("long").alias("high")).alias("window"))
+    windows = near.where("window.low <= window.high").groupBy("vec_id").agg(F.collect_list("window").alias("windows"))
     far = _nearest(rows, anchors.join(windows, "vec_id"), blocks, anchor_blocks, _search(scale, negatives, True),
                    negatives)
-    return far.join(near, ["anchor_id", "place"]).select(
+    return far.select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"))
