@@ -34,6 +34,8 @@ WITHIN = 0.99
 #: Clusters with a smaller share of a language's sample are no kind of text.
 LEAST_SHARE = 0.05
 STEPS = 10
+#: How many times the wanted sample is drawn before it is cut to size.
+SPARE = 3
 
 
 def letter_counts(texts: pa.Array) -> np.ndarray:
@@ -121,15 +123,22 @@ def learn(documents: DataFrame, sample: int = 400, clusters: int = 4) -> Model |
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``.  Rows with a null in
     one of them, or without a letter, are left out.  Frequencies cover all
-    rows; centroids come from ``sample`` texts of each language, those with
-    the least hash of ``doc_id``."""
+    rows; centroids come from up to ``sample`` texts of each language, those
+    with the least hash of ``doc_id``."""
     usable = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                               F.col("lang").cast("string")).dropna()
     frequencies = document_frequencies(usable)
+    if not frequencies[-1]:
+        return None
     rarity = np.log1p(frequencies[-1] / (1 + frequencies[:-1])).astype(np.float32)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= F.lit(sample)).select("doc_id").distinct())
+    # Few texts pass a bound on the hash that suits the size of their language,
+    # so only about the sample's texts are shuffled.
+    sizes = documents.groupBy(F.col("lang").cast("string").alias("lang")).count().dropna().collect()
+    shares = F.create_map(*[F.lit(x) for row in sizes for x in (row.lang, min(1.0, SPARE * sample / row["count"]))])
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    chosen = (usable.withColumn("hash", hashed).where(F.col("hash") <= shares[F.col("lang")] * float(1 << 40))
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= F.lit(sample)))
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
@@ -146,7 +155,7 @@ def learn(documents: DataFrame, sample: int = 400, clusters: int = 4) -> Model |
         return pa.table({"lang": [rows["lang"][0].as_py()] * len(found), "reach": reach,
                          "centroid": pa.array([c.tobytes() for c in found], pa.binary())})
 
-    found = (usable.join(chosen, "doc_id", "left_semi").mapInArrow(vectors, "lang string, doc_id long, vector binary")
+    found = (chosen.mapInArrow(vectors, "lang string, doc_id long, vector binary")
              .groupBy("lang").applyInArrow(centroids, "lang string, reach double, centroid binary").collect())
     if not found:
         return None
