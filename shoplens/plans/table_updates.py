@@ -147,3 +147,17 @@ UNION ALL SELECT * FROM top"""
 
 EXTEND_BLACKLIST_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r"""
 SELECT user_id FROM ad_blacklist UNION SELECT user_id FROM bans"""
+
+# The top ads that the stream leaves: groups with an accepted click are ranked over the final totals.
+RANKED_STAT_SQL = "WITH final_stat AS (" + UPSERT_AD_STAT_SQL + "), " + ACCEPTED_CLICKS_CTE + r""",
+stored_rows AS (
+  SELECT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date, province, ad_id, click_count FROM ad_province_top3),
+touched AS (SELECT DISTINCT event_date AS date, province FROM city_totals),
+summed AS (
+  SELECT date, province, ad_id, CAST(sum(click_count) AS BIGINT) AS click_count
+  FROM final_stat SEMI JOIN touched USING (date, province) GROUP BY ALL)
+SELECT date, province, ad_id, click_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, province ORDER BY click_count DESC, ad_id) AS rank FROM summed)
+WHERE rank <= 3
+UNION ALL
+SELECT * FROM stored_rows ANTI JOIN touched USING (date, province)"""

@@ -2,10 +2,11 @@
 and city, the daily top ads of each province and complete per-minute counts.
 
 The blacklist feeds back into the stream's own input, which a streaming plan
-cannot express, so the job is one ``foreachBatch`` query whose state lives
-in epoch-partitioned tables (:mod:`shoplens.streaming.state`).  Records are
-de-duplicated by ``log_offset`` across micro-batches by Spark's own
-watermarked de-duplication on arrival time (copies share their arrival time).
+cannot express, so the job is one ``foreachBatch`` query.  Its five tables are
+live tables (:mod:`shoplens.sinks.live_tables`): every micro-batch updates them
+together, and other programs read them while the job runs.  They start with
+the stored rows of earlier runs.  Records are de-duplicated across micro-batches
+by their partition and offset.
 
 Each micro-batch may hold many 5-second arrival batches; within it the ban
 rule is applied by arrival batch with the same set-based plan as the batch
@@ -13,15 +14,13 @@ form (:func:`shoplens.operators.ads.ban_batches`), so the results do not
 depend on how the queue was cut into micro-batches.  For micro-batch ``e``:
 
 1. bad lines go to the rejects table;
-2. clicks of users banned in an earlier arrival batch are dropped;
+2. clicks of users banned in an earlier arrival batch are dropped, and so are
+   those of users whom staff have banned by then (:func:`ban_users`);
 3. running counts (stored counters plus earlier accepted counts plus this
    micro-batch's clicks by arrival batch) decide the new bans;
 4. the accepted clicks update the counters, the city totals and the minute
    counts, and every touched (day, province) group is re-ranked over the
    merged totals.
-
-Every write replaces the epoch's own folder, and every read sees only
-epochs before it, so a replayed micro-batch rewrites exactly what it wrote.
 """
 
 from __future__ import annotations
@@ -29,186 +28,199 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import ads as D
-from shoplens.schemas import AD_CLICK_LOG
 from shoplens.sinks import ad_tables
-from shoplens.sinks.tables import insert_new_keys, replace_groups, upsert_accumulate, upsert_overwrite
+from shoplens.sinks.live_tables import STORED, LiveTable, LiveTables, Version, day_slot
 from shoplens.sources.ad_log import parse_records, reject_records
 from shoplens.sources.tables import read_table
-from shoplens.streaming.source import RECORD_KEY, ad_log_stream, without_copies
-from shoplens.streaming.state import EpochState, TableSpec
-
-BANS = T.StructType([T.StructField("user_id", T.LongType()),
-                     T.StructField("banned_batch", T.LongType())])
-COUNTERS = T.StructType([T.StructField("date", T.DateType()), T.StructField("user_id", T.LongType()),
-                         T.StructField("ad_id", T.LongType()), T.StructField("click_count", T.LongType())])
-CITY_TOTALS = T.StructType([T.StructField("event_date", T.DateType()),
-                            T.StructField("province", T.StringType()),
-                            T.StructField("city", T.StringType()), T.StructField("ad_id", T.LongType()),
-                            T.StructField("click_count", T.LongType())])
-MINUTES = T.StructType([T.StructField("minute_start", T.TimestampType()),
-                        T.StructField("ad_id", T.LongType()), T.StructField("click_count", T.LongType())])
-TOP3 = T.StructType([T.StructField("date", T.DateType()), T.StructField("province", T.StringType()),
-                     T.StructField("rank", T.IntegerType()), T.StructField("ad_id", T.LongType()),
-                     T.StructField("click_count", T.LongType())])
-REJECTS = T.StructType([f for f in AD_CLICK_LOG.fields])
-
-STATE_TABLES = [
-    TableSpec("bans", BANS, "union"),
-    TableSpec("counters", COUNTERS, "sum", ("date", "user_id", "ad_id"), day="date"),
-    TableSpec("city_totals", CITY_TOTALS, "sum", ("event_date", "province", "city", "ad_id"),
-              day="event_date"),
-    TableSpec("minute_totals", MINUTES, "sum", ("minute_start", "ad_id")),
-    TableSpec("province_top3", TOP3, "latest", ("date", "province")),
-    TableSpec("rejects", REJECTS, "union"),
+from shoplens.streaming.source import RECORD_KEY, ad_log_stream, read_through, start_query, without_copies
+
+STAT_KEY = ["date", "province", "city", "ad_id"]
+AD_TABLES = [
+    # ``batch_id`` is the arrival batch of a ban, null for users listed before.
+    LiveTable("ad_blacklist", (("user_id", "long"), ("batch_id", "long"))),
+    LiveTable("ad_user_click_count", (("date", "date"), ("user_id", "long"), ("ad_id", "long"), ("click_count", "long")),
+              "sum", ("date", "user_id", "ad_id"), "date"),
+    LiveTable("ad_stat", (("date", "date"), ("province", "string"), ("city", "string"), ("ad_id", "long"),
+                          ("click_count", "long")), "replace", tuple(STAT_KEY), "date"),
+    LiveTable("ad_province_top3", (("date", "date"), ("province", "string"), ("ad_id", "long"), ("click_count", "long")),
+              "latest", ("date", "province"), "date"),
+    LiveTable("ad_click_trend", (("date", "date"), ("hour", "int"), ("minute", "int"), ("ad_id", "long"),
+                                 ("click_count", "long")), "replace", ("date", "hour", "minute", "ad_id"), "date"),
+    # How many clicks each arrival batch added to each day.
+    LiveTable("day_changes", (("date", "date"), ("batch_id", "long"), ("click_count", "long")), "sum",
+              ("date", "batch_id"), "date"),
+    LiveTable("rejects", (("log_offset", "long"), ("log_partition", "int"), ("arrival_time", "timestamp"),
+                          ("value", "string")), day="arrival_time"),
 ]
+REPORT_TABLES = ["ad_blacklist", "ad_user_click_count", "ad_stat", "ad_province_top3", "ad_click_trend"]
+HAND_BANS = "user_id long, since timestamp"
+
+
+def ban_users(spark: SparkSession, tables_root: str, users: DataFrame, since: str | None = None) -> None:
+    """Adds users to the blacklist of a running job by hand.
 
+    Their clicks stop to count with the first arrival batch that starts at or
+    after ``since`` (a UTC time, now by default).  The job reads the list anew
+    in every micro-batch and never removes anyone from it."""
+    moment = F.lit(since).cast("timestamp") if since else F.current_timestamp()
+    (users.select(F.col("user_id").cast("long"), moment.alias("since")).distinct()
+     .write.mode("append").parquet(f"{tables_root.rstrip('/')}/hand_bans"))
 
-class AdStreamJob:
-    """State, batch function and final tables of one ad stream.
 
-    ``stored_root`` holds the stored tables as they were before the run
-    (blacklist, counters, totals, top ads, trend); they are read, never
-    written.  ``state_root`` holds the stream's own tables and belongs with
-    the query's checkpoint: restart both together."""
+class AdTables:
+    """The job's tables as any program reads them, during a run or after it."""
 
-    def __init__(self, spark: SparkSession, stored_root: str, state_root: str,
-                 threshold: int = 100, top_k: int = 3, batch_seconds: int = 5,
-                 generation: int = 50):
+    def __init__(self, spark: SparkSession, root: str, generation: int = 50):
         self.spark = spark
+        self.live = LiveTables(spark, root, AD_TABLES, generation)
+
+    def hand_bans(self) -> DataFrame | None:
+        """Users banned by hand so far with their earliest time, if any."""
+        if not any(name.startswith("part-") for name in self.live.files.names("hand_bans")):
+            return None
+        return self.spark.read.schema(HAND_BANS).parquet(f"{self.live.root}/hand_bans").groupBy("user_id").agg(
+            F.min("since").alias("since"))
+
+    def read(self, name: str, version: Version | None = None) -> DataFrame:
+        """One of the five report tables, or the rejects."""
+        rows = self.live.read(name, version)
+        if name != "ad_blacklist":
+            return rows
+        by_hand = self.hand_bans()
+        users = rows.select("user_id")
+        return (users if by_hand is None else users.union(by_hand.select("user_id"))).distinct()
+
+    def read_all(self) -> DataFrame:
+        """Every row of the five tables as of one version, each with its
+        ``table_name``; columns that a table lacks are null."""
+        version, found = self.live.version(), None
+        for name in REPORT_TABLES:
+            rows = self.read(name, version).withColumn("table_name", F.lit(name))
+            found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+        return found.select("table_name", "date", "hour", "minute", "province", "city", "user_id", "ad_id", "click_count")
+
+    def bans(self) -> DataFrame:
+        """Every user on the job's own list, with the arrival batch of the ban;
+        null for users listed before the first run."""
+        return self.live.read("ad_blacklist").select("user_id", F.col("batch_id").alias("banned_batch"))
+
+    def city_totals(self) -> DataFrame:
+        """Running daily totals per province, city and ad of the accepted clicks,
+        without the totals stored before the stream began."""
+        counted = self.live.rows("ad_stat", self.live.version()).where(F.col("epoch") > STORED)
+        return counted.groupBy(F.col("date").alias("event_date"), *STAT_KEY[1:]).agg(
+            F.sum("click_count").cast("long").alias("click_count"))
+
+    def changed_days(self) -> DataFrame:
+        """For each day the clicks it got, how many arrival batches changed it and
+        the last of them."""
+        return self.live.read("day_changes").groupBy(F.col("date").alias("event_date")).agg(
+            F.sum("click_count").cast("long").alias("click_count"), F.count(F.lit(1)).alias("batch_count"),
+            F.max("batch_id").alias("last_batch_id"))
+
+
+class AdStreamJob(AdTables):
+    """The batch function of one ad stream and its tables.
+
+    ``stored_root`` holds the tables as they were before the first run; they are
+    read, never written.  ``tables_root`` holds the live tables, which belong
+    with the query's checkpoint: restart both together.  ``blacklist`` replaces
+    the stored one."""
+
+    def __init__(self, spark: SparkSession, stored_root: str, tables_root: str, threshold: int = 100, top_k: int = 3,
+                 batch_seconds: int = 5, generation: int = 50, blacklist: DataFrame | None = None):
+        super().__init__(spark, tables_root, generation)
         self.threshold = threshold
         self.top_k = top_k
         self.batch_seconds = batch_seconds
-        self.state = EpochState(spark, state_root, STATE_TABLES, generation)
-        self.stored_blacklist = read_table(spark, stored_root, "ad_blacklist").select("user_id").distinct()
-        self.raw_counters = read_table(spark, stored_root, "ad_user_click_count")
-        self.raw_stat = read_table(spark, stored_root, "ad_stat")
-        self.stored_counters = ad_tables.counters_from_stored(self.raw_counters)
-        self.stored_stat = ad_tables.ad_stat_from_stored(self.raw_stat)
-        self.stored_top3 = ad_tables.top3_from_stored(read_table(spark, stored_root, "ad_province_top3"))
-        self.stored_trend = ad_tables.trend_from_stored(read_table(spark, stored_root, "ad_click_trend"))
-
-    # -- one micro-batch ------------------------------------------------------
-
-    def bans_before(self, epoch: int) -> DataFrame:
-        """Users banned before the run (null batch) or by earlier epochs."""
-        prior = self.stored_blacklist.select("user_id", F.lit(None).cast("bigint").alias("banned_batch"))
-        return prior.unionByName(self.state.read("bans", epoch - 1))
+        if blacklist is None:
+            blacklist = read_table(spark, stored_root, "ad_blacklist")
+        stored = {name: read_table(spark, stored_root, name) for name in REPORT_TABLES[1:]}
+        self.live.start({
+            "ad_blacklist": blacklist.select("user_id", F.lit(None).cast("long").alias("batch_id")).distinct(),
+            "ad_user_click_count": ad_tables.counters_from_stored(stored["ad_user_click_count"]),
+            "ad_stat": ad_tables.ad_stat_from_stored(stored["ad_stat"]),
+            "ad_province_top3": ad_tables.top3_from_stored(stored["ad_province_top3"]),
+            "ad_click_trend": ad_tables.trend_from_stored(stored["ad_click_trend"]),
+        })
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        st = self.state
+        live, version = self.live, self.live.version()
+        if epoch <= version.epoch:
+            read_through(batch)
+            return
         raw = batch.dropDuplicates(RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+        held = [raw]
         try:
-            if raw.isEmpty():
-                # A micro-batch without records (Spark runs one to advance the
-                # de-duplication watermark) changes no table; it only commits,
-                # which still closes a generation with its snapshot.
-                st.commit(epoch)
+            clicks, rejects = parse_records(raw, self.batch_seconds), reject_records(raw)
+            # Which of the fixed number of day slots the records fall in; this
+            # prunes the tables to the days that the micro-batch can change.
+            places = (clicks.select(F.lit("clicks").alias("of"), day_slot(D.event_date()).alias("slot"))
+                      .union(rejects.select(F.lit("rejects"), day_slot(F.col("arrival_time")))).distinct().collect())
+            if not places:
+                live.commit(epoch, {}, {})
                 return
-            st.write("rejects", reject_records(raw), epoch)
-            clicks = parse_records(raw, self.batch_seconds)
-            # The event days of the micro-batch: a handful of values, so they
-            # become literal filters that prune the stored tables and the
-            # day-partitioned state to those days.
-            days = [r[0] for r in clicks.select(D.event_date()).distinct().collect()]
-            before = self.bans_before(epoch)
-            fresh = clicks.join(before.select("user_id"), "user_id", "left_anti")
-            keys = fresh.select(D.event_date().alias("event_date"), "user_id", "ad_id").distinct()
-            stored = ad_tables.counters_from_stored(self.raw_counters.where(
-                F.col("date").isin([d.strftime("%Y%m%d") for d in days])))
-            counted = upsert_accumulate(stored, st.read("counters", epoch - 1, days),
-                                        ["date", "user_id", "ad_id"])
-            running = (counted.withColumnRenamed("date", "event_date")
-                       .join(keys, D.USER_AD_KEY, "left_semi")
-                       .withColumnRenamed("click_count", "stored_count"))
-            new_bans = D.ban_batches(fresh, running, self.threshold)
-            st.write("bans", new_bans, epoch)
-            bans = before.unionByName(st.read_epoch("bans", epoch))
-            accepted = D.accepted_ad_clicks(clicks, bans).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                st.write("counters", D.user_ad_daily_clicks(accepted)
-                         .withColumnRenamed("event_date", "date"), epoch)
-                city = D.city_ad_totals(accepted)
-                st.write("city_totals", city, epoch)
-                st.write("minute_totals", D.ad_minute_counts(accepted), epoch)
-                touched = city.select(F.col("event_date").alias("date"), "province").distinct()
-                st.write("province_top3", self._ranked_groups(touched, epoch, days), epoch)
-            finally:
-                accepted.unpersist()
-            st.commit(epoch)
+            slots = [row.slot for row in places if row.of == "clicks"]
+            by_hand = self.hand_bans()
+            if by_hand is not None:
+                starts = F.col("batch_id") * F.lit(self.batch_seconds)
+                clicks = clicks.join(by_hand, "user_id", "left").where(
+                    F.col("since").isNull() | (starts < F.unix_micros("since") / F.lit(1_000_000))).drop("since")
+            before = live.rows("ad_blacklist", version).select("user_id", F.col("batch_id").alias("banned_batch"))
+            bans = self._new_bans(clicks, before, version, slots).persist(StorageLevel.MEMORY_AND_DISK)
+            accepted = D.accepted_ad_clicks(clicks, before.unionByName(bans)).persist(StorageLevel.MEMORY_AND_DISK)
+            held += [bans, accepted]
+            totals = D.city_ad_totals(accepted).withColumnRenamed("event_date", "date")
+            changes = {
+                "ad_blacklist": bans.withColumnRenamed("banned_batch", "batch_id"),
+                "ad_user_click_count": D.user_ad_daily_clicks(accepted).withColumnRenamed("event_date", "date"),
+                "ad_stat": totals,
+                "ad_province_top3": self._top_ads(totals, version, slots, epoch),
+                "ad_click_trend": D.ad_minute_clicks(accepted).withColumnRenamed("event_date", "date"),
+                "day_changes": accepted.groupBy(D.event_date().alias("date"), "batch_id").agg(
+                    F.count(F.lit(1)).alias("click_count")),
+                "rejects": rejects,
+            }
+            touched = dict.fromkeys((t.name for t in AD_TABLES if t.day), slots)
+            touched["rejects"] = [row.slot for row in places if row.of == "rejects"]
+            live.commit(epoch, changes, touched)
         finally:
-            raw.unpersist()
-
-    def _ranked_groups(self, touched: DataFrame, epoch: int, days) -> DataFrame:
-        """Top ads of the touched (day, province) groups over the merged
-        totals: stored rows of keys the stream never counted, and the
-        stream's running totals for the rest."""
-        keys = ["date", "province", "city", "ad_id"]
-        running = (self.state.read("city_totals", epoch, days).withColumnRenamed("event_date", "date")
-                   .join(touched, ["date", "province"], "left_semi"))
-        stored = ad_tables.ad_stat_from_stored(self.raw_stat.where(
-            F.col("date").isin([d.isoformat() for d in days]))).join(touched, ["date", "province"], "left_semi")
-        merged = upsert_overwrite(stored, running.select(*keys, "click_count"), keys)
-        totals = merged.groupBy("date", "province", "ad_id").agg(
-            F.sum("click_count").cast("bigint").alias("click_count"))
-        w = Window.partitionBy("date", "province").orderBy(F.desc("click_count"), F.asc("ad_id"))
-        return (totals.withColumn("rank", F.row_number().over(w))
-                .where(F.col("rank") <= F.lit(self.top_k))
-                .select("date", "province", "rank", "ad_id", "click_count"))
-
-    # -- tables after a run ---------------------------------------------------
-
-    def _upto(self) -> int | None:
-        return self.state.last_committed()
-
-    def city_totals(self) -> DataFrame:
-        """Running daily totals per province, city and ad of the accepted clicks."""
-        return self.state.read("city_totals", self._upto())
-
-    def bans(self) -> DataFrame:
-        """Every banned user: null batch for users banned before the run."""
-        prior = self.stored_blacklist.select("user_id", F.lit(None).cast("bigint").alias("banned_batch"))
-        return prior.unionByName(self.state.read("bans", self._upto()).join(
-            prior.select("user_id"), "user_id", "left_anti"))
-
-    def blacklist_table(self) -> DataFrame:
-        return insert_new_keys(self.stored_blacklist, self.state.read("bans", self._upto()))
-
-    def counters_table(self) -> DataFrame:
-        return upsert_accumulate(self.stored_counters, self.state.read("counters", self._upto()),
-                                 ["date", "user_id", "ad_id"])
-
-    def ad_stat_table(self) -> DataFrame:
-        totals = self.city_totals().withColumnRenamed("event_date", "date")
-        return upsert_overwrite(self.stored_stat, totals, ["date", "province", "city", "ad_id"])
-
-    def province_top3_table(self) -> DataFrame:
-        new = self.state.read("province_top3", self._upto()).drop("rank")
-        return replace_groups(self.stored_top3, new, ["date", "province"])
-
-    def trend_table(self) -> DataFrame:
-        m = F.col("minute_start")
-        minutes = self.state.read("minute_totals", self._upto()).select(
-            F.to_date(m).alias("date"), F.hour(m).alias("hour"), F.minute(m).alias("minute"),
-            "ad_id", "click_count")
-        return upsert_overwrite(self.stored_trend, minutes, ["date", "hour", "minute", "ad_id"])
-
-    def rejects(self) -> DataFrame:
-        return self.state.read("rejects", self._upto()).dropDuplicates(RECORD_KEY)
-
-
-def start_ad_stream(job: AdStreamJob, log_dir: str, checkpoint: str, *, glob: str | None = None,
+            for rows in held:
+                rows.unpersist()
+
+    def _new_bans(self, clicks: DataFrame, before: DataFrame, version: Version, slots: list[int]) -> DataFrame:
+        fresh = clicks.join(before.select("user_id"), "user_id", "left_anti")
+        keys = fresh.select(D.event_date().alias("date"), "user_id", "ad_id").distinct()
+        # Only the counters of keys in this micro-batch are added up.
+        counted = self.live.rows("ad_user_click_count", version, slots).join(keys, ["date", "user_id", "ad_id"], "left_semi")
+        running = counted.groupBy(F.col("date").alias("event_date"), "user_id", "ad_id").agg(
+            F.sum("click_count").cast("long").alias("stored_count"))
+        return D.ban_batches(fresh, running, self.threshold)
+
+    def _top_ads(self, totals: DataFrame, version: Version, slots: list[int], epoch: int) -> DataFrame:
+        """The top ads of every (day, province) that got clicks, ranked over all
+        totals of the group."""
+        touched = totals.select("date", "province").distinct()
+        rows = self.live.rows("ad_stat", version, slots).join(touched, ["date", "province"], "left_semi")
+        merged = self.live.tables["ad_stat"].merged(
+            rows.unionByName(totals.withColumn("epoch", F.lit(epoch).cast("long"))))
+        ranked = merged.groupBy("date", "province", "ad_id").agg(F.sum("click_count").cast("long").alias("click_count"))
+        best = Window.partitionBy("date", "province").orderBy(F.desc("click_count"), "ad_id")
+        return ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.lit(self.top_k)).drop("rank")
+
+
+def start_ad_stream(job: AdStreamJob, log: str | DataFrame, checkpoint: str, *, glob: str | None = None,
                     max_files_per_trigger: int | None = None, dedup_delay: str | None = None,
                     available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
-    """Starts the job over the log files landing in ``log_dir``.
+    """Starts the job over a stream of log records, such as those of
+    :mod:`shoplens.streaming.source`, or over the log files in a folder.
 
     ``available_now`` processes what is there and stops (a replay, or a
     catch-up run); otherwise a micro-batch runs every ``interval``."""
-    stream = ad_log_stream(job.spark, log_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    writer = (without_copies(stream, dedup_delay).writeStream.foreachBatch(job.process_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    if isinstance(log, str):
+        log = ad_log_stream(job.spark, log, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    writer = without_copies(log, dedup_delay).writeStream.foreachBatch(job.process_batch)
+    return start_query(job.spark, writer, checkpoint, available_now, interval)

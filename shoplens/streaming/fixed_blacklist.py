@@ -19,7 +19,7 @@ from shoplens.operators import ads as D
 from shoplens.sinks import ad_tables
 from shoplens.sinks.tables import upsert_accumulate
 from shoplens.sources.ad_log import parse_records
-from shoplens.streaming.source import RECORD_KEY, ad_log_stream, without_copies
+from shoplens.streaming.source import ad_log_stream, start_query, without_copies
 from shoplens.streaming.state import EpochState, TableSpec
 
 
@@ -44,19 +44,11 @@ TOP_SPEC = TableSpec("province_top3", T.StructType([
 
 def eligible_clicks(spark: SparkSession, log_dir: str, blacklist: DataFrame, *,
                     glob: str | None = None, max_files_per_trigger: int | None = None,
-                    dedup_delay: str | None = None, event_time_delay: str | None = None) -> DataFrame:
+                    dedup_delay: str | None = None) -> DataFrame:
     """Valid clicks of users not on the fixed blacklist, as a stream; a record
-    delivered twice counts once (copies share arrival and event time).
-
-    Without a delay no record is ever too late.  ``event_time_delay`` sets a
-    watermark on event time, which lets later aggregates drop days past it."""
+    delivered twice counts once, and without a delay no record is too late."""
     stream = ad_log_stream(spark, log_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    if event_time_delay:
-        clicks = (parse_records(stream).withWatermark("event_time", event_time_delay)
-                  .dropDuplicatesWithinWatermark(RECORD_KEY))
-    else:
-        clicks = parse_records(without_copies(stream, dedup_delay))
-    return D.drop_blacklisted(clicks, blacklist)
+    return D.drop_blacklisted(parse_records(without_copies(stream, dedup_delay)), blacklist)
 
 
 class KeyedStream:
@@ -71,10 +63,8 @@ class KeyedStream:
 
 def _start(counts: DataFrame, handler, checkpoint: str, available_now: bool,
            interval: str) -> StreamingQuery:
-    writer = (counts.writeStream.outputMode("update").foreachBatch(handler)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+    return start_query(counts.sparkSession, counts.writeStream.outputMode("update").foreachBatch(handler), checkpoint,
+                       available_now, interval)
 
 
 def start_counts(clicks: DataFrame, sink: KeyedStream, spec: TableSpec, keys: list, checkpoint: str,
@@ -105,25 +95,6 @@ def start_user_ad_counts(clicks: DataFrame, sink: KeyedStream, checkpoint: str,
     return start_counts(clicks, sink, USER_AD_SPEC, keys, checkpoint, **kw)
 
 
-def start_watermarked_city_totals(clicks: DataFrame, sink: KeyedStream, checkpoint: str,
-                                  **kw) -> StreamingQuery:
-    """Daily totals with bounded state.  ``clicks`` carries an event-time
-    watermark (see :func:`eligible_clicks`): a day's totals leave the state
-    once the watermark passes the day, so clicks later than the delay may be
-    dropped."""
-    counts = (clicks.groupBy(F.window("event_time", "1 day"), "province", "city", "ad_id")
-              .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.to_date(F.col("window.start")).alias("event_date"),
-                      "province", "city", "ad_id", "click_count"))
-
-    def handler(batch: DataFrame, epoch: int) -> None:
-        sink.state.write(CITY_SPEC.name, batch, epoch)
-        sink.state.commit(epoch)
-
-    return _start(counts, handler, checkpoint, kw.get("available_now", True),
-                  kw.get("interval", "5 seconds"))
-
-
 def start_province_top_ads(clicks: DataFrame, sink: KeyedStream, checkpoint: str, k: int = 3,
                            **kw) -> StreamingQuery:
     """Daily province totals in the state store; after each batch every touched

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens.schemas import AD_CLICK_LOG
 
@@ -20,8 +21,7 @@ RECORD_KEY = ["log_partition", "log_offset"]
 def without_copies(stream: DataFrame, delay: str | None = None) -> DataFrame:
     """Each log record once, however late it arrives.
 
-    The keys seen so far are kept as state, so a long-running stream needs a
-    state store on disk.  A ``delay`` bounds that state, but records that
+    The keys seen so far are kept as state on disk (:func:`start_query`).  A ``delay`` bounds that state, but records that
     arrive further behind the newest are then lost."""
     if delay is None:
         return stream.dropDuplicates(RECORD_KEY)
@@ -53,3 +53,23 @@ def kafka_ad_log_stream(spark: SparkSession, brokers: str, topic: str,
                     F.col("partition").alias("log_partition"),
                     F.col("timestamp").alias("arrival_time"),
                     F.col("value").cast("string").alias("value")))
+
+
+def read_through(batch: DataFrame) -> None:
+    """Reads a micro-batch whose results are stored already.  Spark needs it read
+    to the end, or it loses track of the copies that it removed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def start_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, available_now: bool,
+                interval: str) -> StreamingQuery:
+    """Starts a query whose state is kept on disk, so that it may outgrow the
+    executors' memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        writer = writer.option("checkpointLocation", checkpoint)
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+    finally:
+        spark.conf.set(setting, before)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import product_status
-from shoplens.plans import ad_reports, stream_reports
+from shoplens.plans import ad_reports, stream_reports, table_updates
 from shoplens.sources.ad_log import ad_log_rejects, parse_ad_log
 from shoplens.sources.tables import read_table
 
@@ -32,10 +32,17 @@ def late_parts(spark, sf_small):
 def test_late_part_files_give_the_totals_of_the_whole_log(spark, sf_small, late_parts):
     expected = sorted(map(tuple, ad_reports.city_ad_totals(spark, sf_small).collect()))
     one_file = stream_reports.ad_stream_job(spark, sf_small)
-    parts = stream_reports.run_ad_stream(spark, late_parts, max_files_per_trigger=1).city_totals()
+    parts = stream_reports.run_ad_stream(spark, late_parts, max_files_per_trigger=1)
     columns = ad_reports.city_ad_totals(spark, sf_small).columns
     assert sorted(map(tuple, one_file.select(*columns).collect())) == expected
-    assert sum(r.click_count for r in parts.collect()) > 0.9 * sum(r[-1] for r in expected)
+    # With the newest days first, users may be banned at another time, but
+    # nobody else's clicks change.
+    banned = parts.bans().union(ad_reports.blacklist_users(spark, sf_small)).select("user_id")
+    clicks = ad_reports.parse_ad_log(spark, sf_small).join(banned, "user_id", "left_anti")
+    stored = table_updates.accepted_user_ad_counts(spark, sf_small).join(banned, "user_id", "left_anti")
+    assert clicks.count() > 0
+    assert sorted(map(tuple, parts.read("ad_user_click_count").join(banned, "user_id", "left_anti")
+                      .select(*stored.columns).collect())) == sorted(map(tuple, stored.collect()))
 
 
 def test_fixed_blacklist_stream_reads_every_part(spark, sf_small, late_parts):

@@ -3,6 +3,7 @@ micro-batch on, totals survive a restart, and a replayed batch changes
 nothing.  Users, ads and times are made up for the test."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -13,7 +14,9 @@ from pyspark.sql import types as T
 from shoplens.operators import ads as D
 from shoplens.schemas import AD_BLACKLIST, AD_CLICK_LOG, AD_CLICK_TREND, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
 from shoplens.sources.ad_log import parse_ad_log
-from shoplens.streaming.ad_stream import AdStreamJob, start_ad_stream
+from shoplens.streaming.ad_stream import AdStreamJob, AdTables, ban_users, start_ad_stream
+from shoplens.streaming.late_clicks import LateClickJob
+from shoplens.streaming.queue_source import QueueReader, queue_ad_log_stream
 from shoplens.streaming.state import EpochState, TableSpec
 
 UTC = dt.timezone.utc
@@ -64,7 +67,7 @@ def write_batch(spark, queue, b, stamp):
 
 
 def run(spark, stored, work):
-    job = AdStreamJob(spark, stored, f"{work}/state", threshold=2, generation=2)
+    job = AdStreamJob(spark, stored, f"{work}/tables", threshold=2, generation=2)
     start_ad_stream(job, f"{work}/queue", f"{work}/checkpoint", max_files_per_trigger=1).awaitTermination()
     return job
 
@@ -73,20 +76,20 @@ def check(job):
     bans = {r.user_id: r.banned_batch for r in job.bans().collect()}
     first = (BASE + dt.timedelta(seconds=5 * 2 + 1)).replace(tzinfo=UTC).timestamp() // 5
     assert bans == {1: int(first)}
-    counters = sorted((str(r.date), r.user_id, r.ad_id, r.click_count) for r in job.counters_table().collect())
+    counters = sorted((str(r.date), r.user_id, r.ad_id, r.click_count) for r in job.read("ad_user_click_count").collect())
     assert counters == [("2018-06-23", 1, 5, 4), ("2018-06-23", 2, 6, 2), ("2018-06-23", 3, 5, 1),
                         ("2018-06-24", 2, 6, 1)]
     totals = sorted((str(r.event_date), r.province, r.city, r.ad_id, r.click_count)
                     for r in job.city_totals().collect())
     assert totals == [("2018-06-23", "p1", "c1", 5, 4), ("2018-06-23", "p1", "c2", 6, 2),
                       ("2018-06-23", "p2", "c3", 5, 1), ("2018-06-24", "p1", "c2", 6, 1)]
-    top = sorted((str(r.date), r.province, r.ad_id, r.click_count) for r in job.province_top3_table().collect())
+    top = sorted((str(r.date), r.province, r.ad_id, r.click_count) for r in job.read("ad_province_top3").collect())
     assert top == [("2018-06-23", "p1", 5, 4), ("2018-06-23", "p1", 6, 2), ("2018-06-23", "p2", 5, 1),
                    ("2018-06-24", "p1", 6, 1)]
-    trend = sorted((str(r.date), r.hour, r.minute, r.ad_id, r.click_count) for r in job.trend_table().collect())
+    trend = sorted((str(r.date), r.hour, r.minute, r.ad_id, r.click_count) for r in job.read("ad_click_trend").collect())
     assert trend == [("2018-06-23", 10, 0, 5, 4), ("2018-06-23", 10, 0, 6, 1), ("2018-06-23", 10, 1, 5, 1),
                      ("2018-06-23", 10, 1, 6, 1), ("2018-06-24", 0, 0, 6, 1)]
-    assert [r.log_offset for r in job.rejects().collect()] == [100]
+    assert [r.log_offset for r in job.read("rejects").collect()] == [100]
 
 
 def test_stream_restart_and_replay(spark, stored):
@@ -127,3 +130,88 @@ def test_batch_form_equals_stream(spark):
     accepted = D.accepted_ad_clicks(clicks, bans)
     assert accepted.count() == 8
     assert sorted(r.log_offset for r in accepted.collect()) == [0, 1, 2, 3, 4, 6, 7, 8]
+
+
+def frame(spark, batch):
+    return spark.createDataFrame([r for b, r in records() if b == batch], AD_CLICK_LOG)
+
+
+def rows(df, *columns):
+    return sorted(tuple(r) for r in df.select(*columns).collect())
+
+
+def test_readers_see_whole_versions_and_old_files_go(spark, stored):
+    root = tempfile.mkdtemp(prefix="shoplens-live-")
+    job, reader = AdStreamJob(spark, stored, root, threshold=100, generation=1), AdTables(spark, root)
+    assert reader.read_all().count() == 0
+    job.process_batch(frame(spark, 0), 0)
+    version, before = reader.live.version(), rows(reader.read("ad_stat"), "date", "city", "click_count")
+    # Half of a micro-batch's writes are there, but not the switch to them.
+    job.live._write("changes/epoch=1", {"ad_stat": reader.live.rows("ad_stat", version)}, ["table_name"])
+    assert rows(reader.read("ad_stat"), "date", "city", "click_count") == before
+    job.process_batch(frame(spark, 1), 1)
+    job.process_batch(frame(spark, 1), 1)
+    assert rows(reader.live.read("ad_stat", version), "date", "city", "click_count") == before
+    assert reader.read("ad_stat").agg({"click_count": "sum"}).first()[0] == 5
+    # The third day slot is new; the others' snapshots move only with new clicks.
+    job.process_batch(spark.createDataFrame([(50, 0, BASE + dt.timedelta(seconds=60), "1529971200000 p1 c1 9 9")],
+                                            AD_CLICK_LOG), 2)
+    assert sorted(reader.live.version().snapshots["ad_stat"].values()) == [1, 2]
+    assert "epoch=0" not in os.listdir(f"{root}/changes") and "gen=1" in os.listdir(f"{root}/snapshots")
+
+
+def test_bans_by_hand_reach_a_running_job(spark, stored):
+    job = AdStreamJob(spark, stored, tempfile.mkdtemp(prefix="shoplens-bans-"), threshold=100)
+    job.process_batch(frame(spark, 0), 0)
+    users = spark.createDataFrame([(1,), (1,), (77,)], "user_id long")
+    ban_users(spark, job.live.root, users, "2018-06-23 10:00:10")
+    job.process_batch(frame(spark, 1), 1)
+    job.process_batch(frame(spark, 2), 2)
+    assert rows(job.read("ad_user_click_count").where("user_id = 1"), "ad_id", "click_count") == [(5, 2)]
+    assert rows(job.read("ad_blacklist"), "user_id") == [(1,), (77,)] and job.bans().count() == 0
+
+
+def write_segment(spark, topic, partition, first, records):
+    rows = [(first + i, BASE + dt.timedelta(seconds=i), value) for i, value in enumerate(records)]
+    spark.createDataFrame(rows, "log_offset long, arrival_time timestamp, value string").coalesce(1).write.parquet(
+        f"{topic}/log_partition={partition}/from={first}")
+
+
+def test_a_queue_is_read_on_from_the_last_offset_of_each_partition(spark, stored):
+    work = tempfile.mkdtemp(prefix="shoplens-topic-")
+    click = "1529748001000 p1 c1 {} 5"
+    write_segment(spark, f"{work}/topic", 0, 0, [click.format(1), "bad line", click.format(2)])
+    write_segment(spark, f"{work}/topic", 1, 0, [click.format(3)])
+    job = AdStreamJob(spark, stored, f"{work}/tables")
+    start_ad_stream(job, queue_ad_log_stream(spark, f"{work}/topic"), f"{work}/checkpoint").awaitTermination()
+    write_segment(spark, f"{work}/topic", 1, 1, [click.format(4), "another bad line"])
+    write_segment(spark, f"{work}/topic", 2, 0, [click.format(5)])
+    start_ad_stream(job, queue_ad_log_stream(spark, f"{work}/topic"), f"{work}/checkpoint").awaitTermination()
+    assert rows(job.read("ad_user_click_count"), "user_id", "click_count") == [(i, 1) for i in range(1, 6)]
+    assert rows(job.read("rejects"), "log_partition", "log_offset") == [(0, 1), (1, 2)]
+
+
+def test_start_positions_of_a_queue(spark):
+    topic = tempfile.mkdtemp(prefix="shoplens-topic-")
+    write_segment(spark, topic, 0, 7, ["a", "b", "c"])
+    ends = {"0": 10}
+    for start, values in [("earliest", ["a", "b", "c"]), ("latest", []), (json.dumps({"0": 9}), ["c"])]:
+        reader = QueueReader(f"file://{topic}", start)
+        assert reader.latestOffset() == ends
+        parts = reader.partitions(reader.initialOffset(), ends)
+        assert [v for p in parts for b in reader.read(p) for v in b.column("value").to_pylist()] == values
+
+
+@pytest.mark.parametrize("cuts", [[], [2], [1, 3, 4]])
+def test_late_clicks_are_counted_apart(spark, cuts):
+    # Arrival second, event time, user; user 9 is banned but moves the clock.
+    clicks = [(0, "10:00:00", 1), (1, "09:00:00", 1), (5, "09:30:00", 2), (6, "12:00:00", 9), (7, "09:59:59", 3),
+              (12, "10:59:59", 1), (12, "11:00:00", 1), (13, "08:00:00", 9)]
+    log = [(i, 0, BASE + dt.timedelta(seconds=s), f"{int(dt.datetime.fromisoformat(f'2018-06-23 {t}').replace(tzinfo=UTC).timestamp() * 1000)} p1 c1 {u} 5")
+           for i, (s, t, u) in enumerate(clicks)]
+    banned = spark.createDataFrame([(9,), (9,)], AD_BLACKLIST)
+    job = LateClickJob(spark, tempfile.mkdtemp(prefix="shoplens-late-"), banned, "1 hour")
+    for epoch, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(log)])):
+        job.process_batch(spark.createDataFrame(log[a:b], AD_CLICK_LOG), epoch)
+    assert rows(job.dropped(), "province", "dropped_clicks") == [("p1", 1)]
+    assert rows(job.city_totals(), "city", "click_count") == [("c1", 5)]

@@ -23,6 +23,10 @@ CASES = {
     "stream_province_top_ads": (SR.stream_province_top_ads, SR.STREAM_PROVINCE_TOP_ADS_SQL),
     "ad_stream_job": (SR.ad_stream_job, U.R.CITY_AD_TOTALS_SQL),
     "stream_blacklist": (SR.stream_blacklist, U.R.BLACKLIST_USERS_SQL),
+    "ad_live_tables": (SR.ad_live_tables, SR.AD_LIVE_TABLES_SQL),
+    "ad_stream_manual_bans": (SR.ad_stream_manual_bans, SR.AD_STREAM_MANUAL_BANS_SQL),
+    "ad_stream_upkeep": (SR.ad_stream_upkeep, SR.AD_STREAM_UPKEEP_SQL),
+    "stream_late_click_report": (SR.stream_late_click_report, SR.STREAM_LATE_CLICK_REPORT_SQL),
 }
 
 
