@@ -37,9 +37,10 @@ def product_status(extend_info: Column) -> Column:
     missing field and null are Third Party and never fail the job."""
     # In brackets, text after the object makes the whole invalid or a second element.
     parsed = F.try_parse_json(F.concat(F.lit("["), extend_info, F.lit("]")))
-    status = F.try_variant_get(parsed, "$[0].product_status", "string")
+    # As JSON, a text keeps its quotes, so "0.0" differs from the number 0.0.
+    status = F.to_json(F.try_variant_get(parsed, "$[0].product_status", "variant"))
     alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(alone & ((status == "0") | status.rlike(r"^-?0\.0+$")), F.lit(SELF_OPERATED)).otherwise(F.lit(THIRD_PARTY))
+    return F.when(alone & status.rlike(r'^(-?0(\.0+)?|"0")$'), F.lit(SELF_OPERATED)).otherwise(F.lit(THIRD_PARTY))
 
 
 def city_label(city_id: Column, city_name: Column) -> Column:

@@ -110,6 +110,23 @@ def province_top_ads(province_totals: DataFrame, k: int = 3) -> DataFrame:
             .select("event_date", "province", "rank", "ad_id", "click_count"))
 
 
+def province_ad_share(province_totals: DataFrame) -> DataFrame:
+    """Each ad's rank within its (day, province) and its share of the clicks
+    there.  One window row per ad: the totals are added up already."""
+    group = Window.partitionBy("event_date", "province")
+    clicks = F.sum("click_count").over(group)
+    return province_totals.select(
+        *PROVINCE_KEY, F.row_number().over(group.orderBy(F.desc("click_count"), "ad_id")).alias("rank"), "click_count",
+        clicks.alias("province_clicks"), (F.col("click_count") / clicks).alias("share"))
+
+
+def user_ad_click_history(clicks: DataFrame) -> DataFrame:
+    """First and last click day and number of clicks of each user on each ad."""
+    return clicks.groupBy("user_id", "ad_id").agg(
+        F.min(event_date()).alias("first_click_date"), F.max(event_date()).alias("last_click_date"),
+        F.count(F.lit(1)).alias("click_count"))
+
+
 def ad_minute_counts(clicks: DataFrame) -> DataFrame:
     """Clicks per (event minute, ad), keeping the minute's start time."""
     return (clicks.groupBy(F.date_trunc("minute", "event_time").alias("minute_start"), "ad_id")

@@ -76,6 +76,14 @@ def ad_hourly_clicks(spark: SparkSession, root: str, threshold: int = 100) -> Da
     return D.ad_hourly_clicks(accepted_ad_clicks(spark, root, threshold))
 
 
+def province_ad_share(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
+    return D.province_ad_share(province_ad_totals(spark, root, threshold))
+
+
+def user_ad_click_history(spark: SparkSession, root: str) -> DataFrame:
+    return D.user_ad_click_history(parse_ad_log(spark, root))
+
+
 # DuckDB SQL stating what the ad reports return, threshold 100.
 VALID_CLICKS_CTE = r"""
 log AS (SELECT DISTINCT ON (log_offset) * FROM ad_click_log ORDER BY log_offset),
@@ -154,3 +162,14 @@ WHERE minute_start > (SELECT max(minute_start) FROM minutes) - INTERVAL 60 MINUT
 AD_HOURLY_CLICKS_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r"""
 SELECT CAST(event_time AS DATE) AS event_date, CAST(hour(event_time) AS INTEGER) AS hour, ad_id, count(*) AS click_count
 FROM accepted GROUP BY ALL"""
+
+PROVINCE_AD_SHARE_SQL = "WITH " + ACCEPTED_CLICKS_CTE + r"""
+SELECT event_date, province, ad_id,
+       CAST(row_number() OVER (PARTITION BY event_date, province ORDER BY click_count DESC, ad_id) AS INTEGER) AS rank,
+       click_count, CAST(sum(click_count) OVER (PARTITION BY event_date, province) AS BIGINT) AS province_clicks,
+       click_count / sum(click_count) OVER (PARTITION BY event_date, province) AS share
+FROM province_totals"""
+USER_AD_CLICK_HISTORY_SQL = "WITH " + VALID_CLICKS_CTE + r"""
+SELECT user_id, ad_id, CAST(min(event_time) AS DATE) AS first_click_date, CAST(max(event_time) AS DATE) AS last_click_date,
+       count(*) AS click_count
+FROM valid GROUP BY ALL"""

@@ -8,7 +8,7 @@ of -1 become null and id lists become ``array<bigint>``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import id_list, missing_as_null, parse_action_time, parse_day
@@ -77,9 +77,12 @@ def actions_in_date_range(spark: SparkSession, root: str,
     return clean_actions(read_raw_actions(spark, root), dates)
 
 
+def is_unreadable() -> Column:
+    """Whether a raw row's day or time is not valid."""
+    return parse_day(F.col("date")).isNull() | parse_action_time(F.col("action_time")).isNull()
+
+
 def action_rejects(raw: DataFrame) -> DataFrame:
     """Distinct raw rows whose day is not a valid ``yyyy-MM-dd`` date or whose
     time is not a valid ``yyyy-MM-dd H:mm:ss`` time, copied unchanged."""
-    bad = (parse_day(F.col("date")).isNull()
-           | parse_action_time(F.col("action_time")).isNull())
-    return raw.where(bad).dropDuplicates()
+    return raw.where(is_unreadable()).dropDuplicates()

@@ -62,6 +62,8 @@ def test_times_that_no_timestamp_holds_are_rejected(spark):
 
 @pytest.mark.parametrize("info, label", [
     ('{"product_status": 0}', "Self"), ('{"product_status": "0", "x": [1]}', "Self"), ('{"product_status": 0.0}', "Self"),
+    ('{"product_status": "0.0"}', "Third Party"), ('{"product_status": "-0.0"}', "Third Party"),
+    ('{"product_status": "00"}', "Third Party"), ('{"product_status": -0.0}', "Self"), ('{"product_status": null}', "Third Party"),
     ('{"product_status": 1}', "Third Party"), ("{'product_status': 0}", "Third Party"),
     ('{"product_status": 0} tail', "Third Party"), ('{"product_status": 0}, {}', "Third Party"),
     ('{"product_status": 0', "Third Party"), ("{}", "Third Party"), ("", "Third Party"), (None, "Third Party")])

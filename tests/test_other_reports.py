@@ -5,6 +5,7 @@ import pytest
 from shoplens.plans import activity_reports as V
 from shoplens.plans import ad_reports as D
 from shoplens.plans import area_reports as A
+from shoplens.plans import journey_reports as J
 from shoplens.plans import page_reports as P
 from tests.oracle import assert_same, duck
 
@@ -42,6 +43,13 @@ CASES = {
     "ad_minute_clicks": (D.ad_minute_clicks, D.AD_MINUTE_CLICKS_SQL),
     "ad_last_hour_trend": (D.ad_last_hour_trend, D.AD_LAST_HOUR_TREND_SQL),
     "ad_hourly_clicks": (D.ad_hourly_clicks, D.AD_HOURLY_CLICKS_SQL),
+    "province_ad_share": (D.province_ad_share, D.PROVINCE_AD_SHARE_SQL),
+    "user_ad_click_history": (D.user_ad_click_history, D.USER_AD_CLICK_HISTORY_SQL),
+    "category_funnel": (J.category_funnel, J.CATEGORY_FUNNEL_SQL),
+    "products_bought_together": (J.products_bought_together, J.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "session_page_paths": (J.session_page_paths, J.SESSION_PAGE_PATHS_SQL),
+    "user_retention": (J.user_retention, J.USER_RETENTION_SQL),
+    "unpaid_orders": (J.unpaid_orders, J.UNPAID_ORDERS_SQL),
 }
 
 

@@ -16,6 +16,7 @@ CASES = {
     "extend_blacklist": (U.extend_blacklist, U.EXTEND_BLACKLIST_SQL),
     "action_rejects": (L.action_rejects, L.ACTION_REJECTS_SQL),
     "ingest_user_actions": (L.ingest_user_actions, L.INGEST_USER_ACTIONS_SQL),
+    "daily_action_load": (L.daily_action_load, L.DAILY_ACTION_LOAD_SQL),
     "load_users": (L.load_users, L.LOAD_USERS_SQL),
     "stream_city_ad_totals": (SR.stream_city_ad_totals, SR.STREAM_CITY_AD_TOTALS_SQL),
     "stream_ad_minute_clicks": (SR.stream_ad_minute_clicks, SR.STREAM_AD_MINUTE_CLICKS_SQL),
