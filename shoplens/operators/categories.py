@@ -1,17 +1,20 @@
-"""Category popularity within the filtered sessions, and each top category's
-most active sessions.
+"""What sessions do, in one row each, and the popularity of categories within
+the filtered sessions.
 
 Clicks, orders and payments are read on every action: the click id once, and
-each element of the order and payment lists once, repeats included.  All
-three counts come from one aggregate over one exploded pass, with map-side
-partial counts, so a hot category costs one row per task in the shuffle.
+each element of the order and payment lists once, repeats included.  Whether a
+session passes the filter is known only once all of it was seen, so one pass
+over the log sums up every session together with its counts per category, and
+the filter and all category reports then read these rows, not the log again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.sessions import SUMMARY_COLUMNS
+
 COUNT_COLUMNS = ["category_id", "click_count", "order_count", "pay_count"]
 
 
@@ -20,56 +23,70 @@ def actions_of_sessions(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     return actions.join(sessions.select("session_id"), "session_id", "left_semi")
 
 
-def _tagged(col: str, kind: str):
-    ids = F.coalesce(F.col(col), F.array().cast("array<bigint>"))
-    return F.transform(ids, lambda x: F.struct(x.alias("category_id"), F.lit(kind).alias("kind")))
+def _tagged(ids: Column, kind: str) -> Column:
+    some = F.coalesce(ids, F.array().cast("array<bigint>"))
+    return F.transform(some, lambda x: F.struct(x.alias("category_id"), F.lit(kind).alias("kind")))
+
+
+def _events_of_action() -> Column:
+    click = F.filter(F.array("click_category_id"), lambda x: x.isNotNull())
+    return F.concat(_tagged(click, "click"), _tagged(F.col("order_category_ids"), "order"),
+                    _tagged(F.col("pay_category_ids"), "pay"))
 
 
 def category_events(actions: DataFrame, *keep: str) -> DataFrame:
     """One row per (category_id, kind) occurrence, kind being click, order or
     pay, with the ``keep`` columns of its action."""
-    click = F.when(
-        F.col("click_category_id").isNotNull(),
-        F.array(F.struct(F.col("click_category_id").alias("category_id"),
-                         F.lit("click").alias("kind")))
-    ).otherwise(F.array().cast("array<struct<category_id:bigint,kind:string>>"))
-    events = F.concat(click, _tagged("order_category_ids", "order"), _tagged("pay_category_ids", "pay"))
-    return actions.select(*keep, F.inline(events))
+    return actions.select(*keep, F.inline(_events_of_action()))
 
 
-def _kind_counts():
+def _kind_counts() -> list[Column]:
     kind = F.col("kind")
     return [F.count_if(kind == "click").alias("click_count"),
             F.count_if(kind == "order").alias("order_count"),
             F.count_if(kind == "pay").alias("pay_count")]
 
 
-def category_counts(actions: DataFrame) -> DataFrame:
+def session_activity(actions: DataFrame) -> DataFrame:
+    """The columns of ``session_summary`` and ``categories``: the session's
+    click, order and payment counts of each category that occurs in it.
+
+    Each action gives one row for itself, without a category, and one per
+    category event.  They are added up per session and category first, so a
+    busy session reaches the task that completes it as one row per category."""
+    visit = F.array(F.struct(F.lit(None).cast("bigint").alias("category_id"), F.lit("visit").alias("kind")))
+    events = actions.select("session_id", "user_id", "action_time", "search_keyword",
+                            F.inline(F.concat(visit, _events_of_action())))
+    is_visit, keyword = F.col("kind") == "visit", F.col("search_keyword")
+    parts = events.groupBy("session_id", "category_id").agg(
+        F.min("user_id").alias("user_id"), F.min("action_time").alias("start_time"),
+        F.max("action_time").alias("end_time"), F.count_if(is_visit).alias("steps"),
+        F.collect_set(F.when(is_visit & (keyword != ""), keyword)).alias("keywords"), *_kind_counts())
+    category = F.col("category_id")
+    whole = parts.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"), F.sum("steps").alias("step_length"),
+        F.array_sort(F.flatten(F.collect_list("keywords"))).alias("search_keywords"),
+        F.array_sort(F.collect_list(F.when(F.col("click_count") > 0, category))).alias("click_category_ids"),
+        F.collect_list(F.when(category.isNotNull(), F.struct(*COUNT_COLUMNS))).alias("categories"))
+    return (whole.withColumn("visit_length", F.unix_seconds("end_time") - F.unix_seconds("start_time"))
+            .select(*SUMMARY_COLUMNS, "categories"))
+
+
+def session_categories(sessions: DataFrame) -> DataFrame:
+    """The category counts of each session of :func:`session_activity`."""
+    return sessions.select("session_id", F.inline("categories"))
+
+
+def category_counts(sessions: DataFrame) -> DataFrame:
     """Click, order and payment counts of every category that occurs."""
-    return category_events(actions).groupBy("category_id").agg(*_kind_counts())
-
-
-def active_categories(actions: DataFrame) -> DataFrame:
-    return category_events(actions).select("category_id").distinct()
-
-
-def category_clicks(actions: DataFrame) -> DataFrame:
-    return (actions.where(F.col("click_category_id").isNotNull())
-            .groupBy(F.col("click_category_id").alias("category_id"))
-            .agg(F.count(F.lit(1)).alias("click_count")))
-
-
-def _list_counts(actions: DataFrame, col: str, name: str) -> DataFrame:
-    return (actions.select(F.explode(col).alias("category_id"))
-            .groupBy("category_id").agg(F.count(F.lit(1)).alias(name)))
-
-
-def category_orders(actions: DataFrame) -> DataFrame:
-    return _list_counts(actions, "order_category_ids", "order_count")
+    return session_categories(sessions).groupBy("category_id").agg(
+        *[F.sum(c).alias(c) for c in COUNT_COLUMNS[1:]])
 
 
-def category_payments(actions: DataFrame) -> DataFrame:
-    return _list_counts(actions, "pay_category_ids", "pay_count")
+def counted(counts: DataFrame, column: str) -> DataFrame:
+    """The categories for which one of the three counts is not zero, with it."""
+    return counts.where(F.col(column) > 0).select("category_id", column)
 
 
 def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -83,13 +100,12 @@ def top_categories(counts: DataFrame, k: int = 10) -> DataFrame:
                       *COUNT_COLUMNS)
 
 
-def session_category_clicks(actions: DataFrame, top: DataFrame) -> DataFrame:
+def session_category_clicks(sessions: DataFrame, top: DataFrame) -> DataFrame:
     """Clicks per (category, session) on the top categories.  ``top`` holds at
     most k rows, so it is broadcast."""
-    ids = F.broadcast(top.select(F.col("category_id").alias("click_category_id")))
-    return (actions.join(ids, "click_category_id", "left_semi")
-            .groupBy(F.col("click_category_id").alias("category_id"), "session_id")
-            .agg(F.count(F.lit(1)).alias("click_count")))
+    clicks = session_categories(sessions).where(F.col("click_count") > 0)
+    return (clicks.join(F.broadcast(top.select("category_id")), "category_id", "left_semi")
+            .select("category_id", "session_id", "click_count"))
 
 
 def top_sessions_per_category(clicks: DataFrame, k: int = 10) -> DataFrame:

@@ -6,10 +6,11 @@ user or product sends few rows to any one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.categories import category_events
+from shoplens.operators.components import connected_components
 
 
 def category_funnel(actions: DataFrame) -> DataFrame:
@@ -104,3 +105,72 @@ def unpaid_orders(actions: DataFrame) -> DataFrame:
             .groupBy("user_id", "product_id").agg(
                 F.sum("times").alias("unpaid_orders"), F.min("action_time").alias("first_order_time"),
                 F.max("action_time").alias("last_order_time")))
+
+
+def search_outcomes(actions: DataFrame) -> DataFrame:
+    """Per keyword its searches, and how many of them led to a product click or
+    a payment before the session's next search.
+
+    Searches in one second share what follows them.  A session is reduced to
+    one row per second and keyword before its searches are put in order."""
+    keyword = F.when(F.col("search_keyword") != "", F.col("search_keyword"))
+    seconds = actions.groupBy("session_id", "action_time", keyword.alias("search_keyword")).agg(
+        F.count(F.lit(1)).alias("times"), F.max(F.col("click_product_id").isNotNull()).alias("clicked"),
+        F.coalesce(F.max(F.size("pay_product_ids") > 0), F.lit(False)).alias("paid"))
+    # The default frame of an ordered window holds all rows of the same second.
+    latest = F.max(F.when(F.col("search_keyword").isNotNull(), F.col("action_time"))).over(
+        Window.partitionBy("session_id").orderBy("action_time"))
+    covered = Window.partitionBy("session_id", "search_time")
+    searches = (seconds.withColumn("search_time", latest)
+                .withColumns({"clicked": F.max("clicked").over(covered), "paid": F.max("paid").over(covered)})
+                .where("search_keyword IS NOT NULL"))
+    counts = searches.groupBy("search_keyword").agg(
+        F.sum("times").alias("search_count"),
+        F.sum(F.when(F.col("clicked"), F.col("times")).otherwise(0)).alias("clicked_searches"),
+        F.sum(F.when(F.col("paid"), F.col("times")).otherwise(0)).alias("paid_searches"))
+    return counts.select("*", (F.col("clicked_searches") / F.col("search_count")).alias("click_share"),
+                         (F.col("paid_searches") / F.col("search_count")).alias("pay_share"))
+
+
+def ad_purchases(clicks: DataFrame, actions: DataFrame, days: int = 7) -> DataFrame:
+    """Per ad its clicks, and the payments made within ``days`` of a click on it
+    with no later ad click of the buyer in between.
+
+    Clicks and payments of a user are put in order together, one row per
+    second and ad, so neither table is joined with the other.  Of several ads
+    clicked in the same second the smallest id gets the credit."""
+    events = clicks.groupBy("user_id", F.col("event_time").alias("at"), "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.lit(0).cast("long").alias("payments"))
+    events = events.union(
+        actions.where(F.size("pay_product_ids") > 0).groupBy("user_id", "action_time").agg(
+            F.count(F.lit(1)).alias("payments")).select(
+                "user_id", "action_time", F.lit(None).cast("long"), F.lit(0).cast("long"), "payments"))
+    click = F.when(F.col("ad_id").isNotNull(), F.struct("at", (-F.col("ad_id")).alias("minus_ad")))
+    last = F.max(click).over(Window.partitionBy("user_id").orderBy("at"))
+    in_time = F.col("last.at") >= F.col("at") - F.make_dt_interval(F.lit(days))
+    credited = events.withColumn("last", last).select(
+        F.coalesce("ad_id", F.when(in_time, -F.col("last.minus_ad"))).alias("ad_id"), "user_id", "clicks", "payments")
+    buyers = credited.where("ad_id IS NOT NULL").groupBy("ad_id", "user_id").agg(
+        F.sum("clicks").alias("clicks"), F.sum("payments").alias("payments"))
+    return buyers.groupBy("ad_id").agg(
+        F.sum("clicks").alias("click_count"), F.sum("payments").alias("payment_count"),
+        F.count_if(F.col("payments") > 0).alias("buyer_count")).select(
+            "*", (F.col("payment_count") / F.col("click_count")).alias("payments_per_click"))
+
+
+def linked_accounts(spark: SparkSession, actions: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Users who share sessions, directly or through others, by group, with the
+    group's size and how many of its users are on the blacklist.
+
+    Each user of a session is linked to its smallest user id only, so a session
+    shared by very many users gives one link for each of them."""
+    users = actions.where("session_id IS NOT NULL AND user_id IS NOT NULL").select("session_id", "user_id").distinct()
+    first = users.groupBy("session_id").agg(F.min("user_id").alias("first_user"))
+    links = users.join(first, "session_id").where("user_id != first_user").select(
+        F.col("user_id").alias("a"), F.col("first_user").alias("b"))
+    members = connected_components(spark, links).toDF("user_id", "group_id")
+    banned = blacklist.select("user_id").distinct().withColumn("banned", F.lit(True))
+    members = members.join(banned, "user_id", "left")
+    groups = members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("account_count"), F.count("banned").alias("banned_count"))
+    return members.join(groups, "group_id").select("user_id", "group_id", "account_count", "banned_count")

@@ -42,63 +42,34 @@ def _steps_array(pairs: Sequence[tuple], *tags: tuple[str, object]) -> Column:
         for step, a, b in pairs])
 
 
-def _pairs_within_hours(actions: DataFrame, part: Sequence[str]) -> DataFrame:
-    """Each action with the next page of its session in the same hour, if any."""
-    hour = F.date_trunc("hour", "action_time")
-    w = Window.partitionBy(*part, hour).orderBy("action_time", "page_id")
-    return actions.select(
-        *part, hour.alias("hour"),
-        F.row_number().over(w).alias("step"),
-        F.col("page_id").alias("from_page_id"),
-        F.lead("page_id").over(w).alias("to_page_id"),
-    )
-
-
-def _pairs_across_hours(actions: DataFrame, part: Sequence[str]) -> DataFrame:
-    """One row per session and hour: its last page, the first page of the
-    session's next hour, the last page's step and the steps before the hour."""
-    at = F.struct("action_time", "page_id")
-    hours = actions.groupBy(*part, F.date_trunc("hour", "action_time").alias("hour")).agg(
-        F.count(F.lit(1)).alias("actions"), F.min(at).alias("first"), F.max(at).alias("last"))
-    w = Window.partitionBy(*part).orderBy("hour")
-    step = F.sum("actions").over(w)
-    return hours.select(
-        *part, "hour", step.alias("step"), (step - F.col("actions")).alias("earlier"),
-        F.col("last.page_id").alias("from_page_id"),
-        F.lead("first.page_id").over(w).alias("to_page_id"),
-    )
-
-
-def page_pairs(actions: DataFrame, *keys: str) -> DataFrame:
-    """The pairs of :func:`page_transitions` without their steps.
-
-    Sessions are ordered hour by hour, and the pairs that cross an hour come
-    from one pre-aggregated row per session and hour, so a session that goes
-    on for days is spread over tasks."""
-    part = [*keys, "session_id"]
-    columns = [*part, "from_page_id", "to_page_id"]
-    pairs = _pairs_within_hours(actions, part).select(*columns).union(
-        _pairs_across_hours(actions, part).select(*columns))
-    return pairs.where(F.col("to_page_id").isNotNull())
-
-
 def page_transitions(actions: DataFrame, *keys: str) -> DataFrame:
     """One row per consecutive pair of pages within a session, in time order.
 
     ``keys`` are extra partition columns (such as ``date``) that cut sessions
-    further.  Sessions are split by hour as in :func:`page_pairs`; the steps
-    before each hour are joined to number the session as a whole."""
+    further.  Sessions are ordered hour by hour, so one that goes on for days is
+    spread over tasks.  One row per session and hour, taken from the ordered
+    actions, tells the steps before the hour and the page that follows it."""
     part = [*keys, "session_id"]
     columns = [*part, "step", "from_page_id", "to_page_id"]
-    across = _pairs_across_hours(actions, part)
-    within = _pairs_within_hours(actions, part).where(F.col("to_page_id").isNotNull()).alias("w")
-    earlier = across.select(*part, "hour", "earlier").alias("e")
-    same_hour = [F.col(f"w.{c}").eqNullSafe(F.col(f"e.{c}")) for c in [*part, "hour"]]
-    numbered = within.join(earlier, same_hour).select(
-        *[F.col(f"w.{c}") for c in part], (F.col("w.step") + F.col("e.earlier")).alias("step"),
-        "w.from_page_id", "w.to_page_id")
-    crossing = across.where(F.col("to_page_id").isNotNull()).select(*columns)
-    return numbered.union(crossing).withColumn("step", F.col("step").cast("int"))
+    # As one column, session and hour are never null, and the windows, the sums
+    # and the join below all use the same distribution of rows.
+    slot = F.struct(*part, F.date_trunc("hour", "action_time").alias("hour"))
+    in_hour = Window.partitionBy("slot").orderBy("action_time", "page_id")
+    ordered = actions.select(slot.alias("slot"), "action_time", "page_id").select(
+        "slot", F.row_number().over(in_hour).alias("place"), F.col("page_id").alias("from_page_id"),
+        F.lead("page_id").over(in_hour).alias("next_in_hour"))
+    hours = ordered.groupBy("slot").agg(
+        F.max("place").cast("bigint").alias("actions"),
+        F.max(F.when(F.col("place") == 1, F.col("from_page_id"))).alias("first_page"))
+    by_hour = Window.partitionBy(*[f"slot.{c}" for c in part]).orderBy("slot.hour")
+    around = hours.select(
+        "slot", "actions", (F.sum("actions").over(by_hour) - F.col("actions")).alias("earlier"),
+        F.lead("first_page").over(by_hour).alias("next_hour_page"))
+    next_page = F.when(F.col("place") == F.col("actions"), F.col("next_hour_page")).otherwise(F.col("next_in_hour"))
+    return (ordered.join(around, "slot")
+            .select(*[f"slot.{c}" for c in part], (F.col("earlier") + F.col("place")).cast("int").alias("step"),
+                    "from_page_id", next_page.alias("to_page_id"))
+            .where(F.col("to_page_id").isNotNull()).select(*columns))
 
 
 def _pair_filter(pairs: Sequence[tuple]) -> Column:
@@ -172,7 +143,7 @@ def conversion_summary(counts: DataFrame, views: DataFrame) -> DataFrame:
 
 def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """``page_conversion_rates`` of one flow over the given clean actions."""
-    counts = page_transition_counts(page_pairs(actions), flow)
+    counts = page_transition_counts(page_transitions(actions), flow)
     return page_conversion_rates(counts, entry_page_views(actions, flow))
 
 
@@ -185,7 +156,7 @@ def page_conversion_by_day(actions: DataFrame, flow: Sequence[int]) -> DataFrame
     views = actions.groupBy("date").agg(
         F.count_if(F.col("page_id") == F.lit(first)).alias("view_count"))
     frame = views.select("date", "view_count", F.inline(_steps_array(pairs)))
-    counted = _pair_counts(page_pairs(actions, "date"), pairs, "date")
+    counted = _pair_counts(page_transitions(actions, "date"), pairs, "date")
     counts = (frame.join(counted, ["date", "from_page_id", "to_page_id"], "left")
               .select("date", "view_count", "step", "from_page_id", "to_page_id",
                       F.coalesce("transition_count", F.lit(0)).cast("bigint").alias("transition_count")))
@@ -200,7 +171,7 @@ def multi_flow_conversion(actions: DataFrame, flows: Mapping[str, Sequence[int]]
     tagged = [(name, step, a, b) for name, flow in flows.items()
               for step, a, b in flow_pairs(flow)]
     all_pairs = [(step, a, b) for _, step, a, b in tagged]
-    counted = _pair_counts(page_pairs(actions), all_pairs)
+    counted = _pair_counts(page_transitions(actions), all_pairs)
     firsts = sorted({check_flow(f)[0] for f in flows.values()})
     views = actions.agg(*[F.count_if(F.col("page_id") == F.lit(p)).alias(f"v{p}") for p in firsts])
     spark = actions.sparkSession

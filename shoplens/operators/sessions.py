@@ -63,7 +63,7 @@ def sessions_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     under the broadcast threshold, and splits a skewed user (a crawler
     owning many sessions) across tasks otherwise."""
     return sessions.join(users.select("user_id", *USER_COLUMNS), "user_id", "inner") \
-        .select(*SUMMARY_COLUMNS, *USER_COLUMNS)
+        .select(*sessions.columns, *USER_COLUMNS)
 
 
 def session_conditions(f: SessionFilter) -> Column | None:

@@ -1,11 +1,9 @@
-"""The three batch jobs: each runs its reports under one new task id and
+"""The batch jobs: each runs its reports under one new task id and
 appends the rows to report tables under ``out_dir``.
 
-The session job reads the log once: the clean actions are persisted for the
-session summary and the category counts, and the session table (one row per
-session, far smaller than the log) is checkpointed to the shared checkpoint
-folder, so the four reports built from it survive a lost executor without
-re-reading the log.
+The session job reads the log once: one row per session, with its counts per
+category, is checkpointed to the shared checkpoint folder, and the four reports
+are built from these rows.  A lost executor doesn't make them read the log again.
 """
 
 from __future__ import annotations
@@ -13,9 +11,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.config import new_work_dir, work_root
 from shoplens.operators import areas as A
@@ -29,6 +27,10 @@ from shoplens.sources.actions import actions_in_date_range
 from shoplens.sources.dimensions import read_cities, read_products, read_users
 
 
+DETAIL_COLUMNS = ["user_id", "session_id", "page_id", "action_time", "search_keyword", "click_category_id",
+                  "click_product_id", "order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids"]
+
+
 def new_task_id() -> str:
     return uuid.uuid4().hex
 
@@ -48,25 +50,38 @@ def session_report_job(spark: SparkSession, root: str, out_dir: str | None = Non
     work_root(spark)
     out = _reports_dir(spark, out_dir)
     task_id = new_task_id()
-    actions = actions_in_date_range(spark, root, dates).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sessions = S.sessions_with_users(S.session_summary(actions), read_users(spark, root)).checkpoint()
-        filtered = S.filter_sessions(sessions, f)
-        stat = S.session_ratios(filtered)
-        append_report(stat, f"{out}/session_stat", task_id)
-        append_report(M.session_sample(sessions, sample_size, seed), f"{out}/session_random_extract", task_id)
-        fa = C.actions_of_sessions(actions, filtered)
-        top = C.top_categories(C.category_counts(fa), k).checkpoint()
-        append_report(top, f"{out}/top10_category", task_id)
-        top_sessions = C.top_sessions_per_category(C.session_category_clicks(fa, top), k)
-        append_report(top_sessions, f"{out}/top10_session", task_id)
-    finally:
-        actions.unpersist()
+    activity = C.session_activity(actions_in_date_range(spark, root, dates))
+    sessions = S.sessions_with_users(activity, read_users(spark, root)).checkpoint()
+    filtered = S.filter_sessions(sessions, f)
+    append_report(S.session_ratios(filtered), f"{out}/session_stat", task_id)
+    append_report(M.session_sample(sessions, sample_size, seed), f"{out}/session_random_extract", task_id)
+    top = C.top_categories(C.category_counts(filtered), k).checkpoint()
+    append_report(top, f"{out}/top10_category", task_id)
+    top_sessions = C.top_sessions_per_category(C.session_category_clicks(filtered, top), k)
+    append_report(top_sessions, f"{out}/top10_session", task_id)
     schema = "task_id string, session_count bigint, " + ", ".join(
         f"{c} double" for c in S.RATIO_COLUMNS)
     return _read_task(spark, f"{out}/session_stat", schema, task_id)
 
 
+def session_detail_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                       dates: DateRange = DateRange(), sample_size: int = 1000, seed: int = 42) -> DataFrame:
+    """Every action of a drawn sample of sessions under one task id.  The sample
+    is stored first and read back, so the details belong to the stored draw
+    even if the log changes meanwhile."""
+    out = _reports_dir(spark, out_dir)
+    task_id = new_task_id()
+    actions = actions_in_date_range(spark, root, dates)
+    sessions = S.sessions_with_users(S.session_summary(actions), read_users(spark, root))
+    append_report(M.session_sample(sessions, sample_size, seed), f"{out}/session_random_extract", task_id)
+    # At most sample_size ids, so they are broadcast.
+    drawn = F.broadcast(_read_task(spark, f"{out}/session_random_extract", "task_id string, session_id string", task_id))
+    details = C.actions_of_sessions(actions, drawn).select(*DETAIL_COLUMNS)
+    append_report(details, f"{out}/session_detail", task_id)
+    return _read_task(spark, f"{out}/session_detail", StructType(
+        [StructField("task_id", StringType()), *details.schema.fields]), task_id)
+
+
 def page_conversion_job(spark: SparkSession, root: str, out_dir: str | None = None,
                         dates: DateRange = DateRange(),
                         flow: Sequence[int] = DEFAULT_FLOW) -> DataFrame:
@@ -76,7 +91,7 @@ def page_conversion_job(spark: SparkSession, root: str, out_dir: str | None = No
     out = _reports_dir(spark, out_dir)
     task_id = new_task_id()
     actions = actions_in_date_range(spark, root, dates)
-    counts = P.page_transition_counts(P.page_pairs(actions), flow)
+    counts = P.page_transition_counts(P.page_transitions(actions), flow)
     summary = P.conversion_summary(counts, P.entry_page_views(actions, flow))
     append_report(summary, f"{out}/page_split_convert_rate", task_id)
     return _read_task(spark, f"{out}/page_split_convert_rate",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import journeys as J
+from shoplens.plans.ad_reports import ACCEPTED_CLICKS_CTE, accepted_ad_clicks
 from shoplens.plans.session_reports import CLEAN_ACTIONS_CTE
 from shoplens.sources.actions import actions_in_date_range
+from shoplens.sources.tables import read_table
 
 
 def category_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +31,18 @@ def unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
     return J.unpaid_orders(actions_in_date_range(spark, root))
 
 
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return J.search_outcomes(actions_in_date_range(spark, root))
+
+
+def ad_purchase_report(spark: SparkSession, root: str, threshold: int = 100, days: int = 7) -> DataFrame:
+    return J.ad_purchases(accepted_ad_clicks(spark, root, threshold), actions_in_date_range(spark, root), days)
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return J.linked_accounts(spark, actions_in_date_range(spark, root), read_table(spark, root, "ad_blacklist"))
+
+
 # DuckDB SQL stating what the reports return over the clean actions.
 CATEGORY_FUNNEL_SQL = "WITH " + CLEAN_ACTIONS_CTE + r""",
 clicks AS (SELECT session_id, click_category_id AS category_id, min(action_time) AS at FROM clean
@@ -81,3 +95,28 @@ SELECT o.user_id, o.product_id, count(*) AS unpaid_orders, min(o.action_time) AS
        max(o.action_time) AS last_order_time
 FROM orders o LEFT JOIN payments p ON o.user_id = p.user_id AND o.product_id = p.product_id
 WHERE p.at IS NULL OR o.action_time > p.at GROUP BY ALL"""
+
+SEARCH_OUTCOMES_SQL = "WITH " + CLEAN_ACTIONS_CTE + r""",
+times AS (SELECT session_id, action_time AS at, lead(action_time) OVER (PARTITION BY session_id ORDER BY action_time) AS until
+          FROM (SELECT DISTINCT session_id, action_time FROM clean WHERE search_keyword <> '')),
+covered AS (SELECT t.session_id, t.at, bool_or(c.click_product_id IS NOT NULL) AS clicked,
+                   bool_or(coalesce(len(c.pay_product_ids), 0) > 0) AS paid
+            FROM times t JOIN clean c ON c.session_id = t.session_id AND c.action_time >= t.at
+                                     AND (t.until IS NULL OR c.action_time < t.until)
+            GROUP BY ALL)
+SELECT s.search_keyword, count(*) AS search_count, count(*) FILTER (WHERE clicked) AS clicked_searches,
+       count(*) FILTER (WHERE paid) AS paid_searches, count(*) FILTER (WHERE clicked) / count(*) AS click_share,
+       count(*) FILTER (WHERE paid) / count(*) AS pay_share
+FROM clean s JOIN covered v ON s.session_id = v.session_id AND s.action_time = v.at
+WHERE s.search_keyword <> '' GROUP BY 1"""
+
+AD_PURCHASE_REPORT_SQL = "WITH " + ACCEPTED_CLICKS_CTE + "," + CLEAN_ACTIONS_CTE + r""",
+payments AS (SELECT row_number() OVER () AS payment, user_id, action_time FROM clean WHERE len(pay_product_ids) > 0),
+credits AS (SELECT p.payment, p.user_id, arg_min(a.ad_id, (-epoch_us(a.event_time), a.ad_id)) AS ad_id
+            FROM payments p JOIN accepted a ON a.user_id = p.user_id AND a.event_time <= p.action_time
+                                           AND a.event_time >= p.action_time - INTERVAL 7 DAY
+            GROUP BY ALL),
+paid AS (SELECT ad_id, count(*) AS n, count(DISTINCT user_id) AS buyers FROM credits GROUP BY 1)
+SELECT a.ad_id, a.n AS click_count, coalesce(p.n, 0) AS payment_count, coalesce(p.buyers, 0) AS buyer_count,
+       coalesce(p.n, 0) / a.n AS payments_per_click
+FROM (SELECT ad_id, count(*) AS n FROM accepted GROUP BY 1) a LEFT JOIN paid p ON a.ad_id = p.ad_id"""

@@ -78,42 +78,42 @@ def session_sample(spark: SparkSession, root: str, sample_size: int = 1000, seed
     return M.session_sample(sessions_with_users(spark, root), sample_size, seed)
 
 
-def filtered_actions(spark: SparkSession, root: str, dates: DateRange = DateRange(),
-                     f: SessionFilter = DEFAULT_FILTER) -> DataFrame:
-    """Clean actions of the sessions that pass the filter."""
-    actions = _clean(spark, root, dates)
-    sessions = S.filter_sessions(
-        S.sessions_with_users(S.session_summary(actions), read_users(spark, root)), f)
-    return C.actions_of_sessions(actions, sessions)
+def filtered_activity(spark: SparkSession, root: str, dates: DateRange = DateRange(),
+                      f: SessionFilter = DEFAULT_FILTER) -> DataFrame:
+    """The sessions that pass the filter, with their counts per category."""
+    sessions = C.session_activity(_clean(spark, root, dates))
+    return S.filter_sessions(S.sessions_with_users(sessions, read_users(spark, root)), f)
 
 
 def active_categories(spark: SparkSession, root: str) -> DataFrame:
-    return C.active_categories(filtered_actions(spark, root))
+    return C.session_categories(filtered_activity(spark, root)).select("category_id").distinct()
 
 
 def category_clicks(spark: SparkSession, root: str) -> DataFrame:
-    return C.category_clicks(filtered_actions(spark, root))
+    return C.counted(category_counts(spark, root), "click_count")
 
 
 def category_orders(spark: SparkSession, root: str) -> DataFrame:
-    return C.category_orders(filtered_actions(spark, root))
+    return C.counted(category_counts(spark, root), "order_count")
 
 
 def category_payments(spark: SparkSession, root: str) -> DataFrame:
-    return C.category_payments(filtered_actions(spark, root))
+    return C.counted(category_counts(spark, root), "pay_count")
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
-    return C.category_counts(filtered_actions(spark, root))
+    return C.category_counts(filtered_activity(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    return C.top_categories(C.category_counts(filtered_actions(spark, root)), k)
+    return C.top_categories(category_counts(spark, root), k)
 
 
 def session_category_clicks(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    actions = filtered_actions(spark, root)
-    return C.session_category_clicks(actions, C.top_categories(C.category_counts(actions), k))
+    """Spark computes the sessions once and reads them twice: for the top
+    categories, and for the clicks on these."""
+    sessions = filtered_activity(spark, root)
+    return C.session_category_clicks(sessions, C.top_categories(C.category_counts(sessions), k))
 
 
 def top_sessions_per_category(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

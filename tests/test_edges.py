@@ -121,17 +121,15 @@ def test_flows(spark):
 def test_pages_of_a_long_session(spark):
     # Two sessions of several hours, one without an id, with an hour left out,
     # equal times and a missing page.
-    steps = [("09:00:00", 4), ("09:59:59", 1), ("10:00:00", 3), ("10:00:00", 2), ("12:30:00", None),
-             ("12:40:00", 5), ("13:00:00", 5)]
+    steps = [("09:00:00", 4), ("09:59:59", 1), ("10:00:00", 3), ("10:00:00", 2), ("12:20:00", 7),
+             ("12:30:00", None), ("12:40:00", 5), ("13:00:00", 5)]
     raw = [("2026-03-01", 1, sid, page, f"2026-03-01 {time}", None, -1, -1, None, None, None, None, 1)
            for sid in ("s", None) for time, page in steps]
     actions = clean_actions(spark.createDataFrame(raw, USER_VISIT_ACTION), ALL_DATES)
-    expected = [(1, 4, 1), (2, 1, 2), (3, 2, 3), (5, None, 5), (6, 5, 5)]
+    expected = [(1, 4, 1), (2, 1, 2), (3, 2, 3), (4, 3, 7), (6, None, 5), (7, 5, 5)]
     rows = P.page_transitions(actions).collect()
     for sid in ("s", None):
         assert sorted((r.step, r.from_page_id, r.to_page_id) for r in rows if r.session_id == sid) == expected
-    pairs = [(r.from_page_id, r.to_page_id) for r in P.page_pairs(actions).collect()]
-    assert sorted(pairs, key=str) == sorted([(a, b) for _, a, b in expected] * 2, key=str)
 
 
 def test_labels(spark):

@@ -66,6 +66,16 @@ def test_session_report_job_stores_every_report(spark, sf_check, con):
     assert rows_of_spark(mine) == rows_of_spark(R.session_sample(spark, sf_check, 100, seed=42))
 
 
+def test_session_details_hold_every_action_of_the_sample(spark, sf_check, con, tmp_path):
+    first = J.session_detail_job(spark, sf_check, str(tmp_path), seed=3)
+    second = J.session_detail_job(spark, sf_check, str(tmp_path), seed=4)
+    ids = [r.session_id for r in R.session_sample(spark, sf_check, 1000, seed=3).collect()]
+    wanted = R.actions_in_date_range(spark, sf_check).where(F.col("session_id").isin(ids))
+    assert ids and rows_of_spark(first.drop("task_id")) == rows_of_spark(wanted.select(*J.DETAIL_COLUMNS))
+    assert first.union(second).select("task_id").distinct().count() == 2
+    assert spark.read.parquet(f"{tmp_path}/session_random_extract").select("task_id").distinct().count() == 2
+
+
 def test_page_conversion_job(spark, sf_check, con, tmp_path):
     out = str(tmp_path / "reports")
     rows = J.page_conversion_job(spark, sf_check, out).collect()

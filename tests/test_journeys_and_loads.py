@@ -60,6 +60,39 @@ def test_a_payment_settles_earlier_orders(actions):
     assert rows(J.unpaid_orders(actions)) == [(2, 5, 1, time, time)]
 
 
+def test_searches_lead_to_what_comes_before_the_next(spark):
+    def step(session, time, keyword=None, click=None, pays=None):
+        row = list(action(1, session, 1, f"01 {time}", click=click, pays=pays))
+        row[5] = keyword
+        return tuple(row)
+
+    actions = spark.createDataFrame([
+        step("a", "10:00:00", click=1), step("a", "10:00:01", "tea"), step("a", "10:00:01", "cup", pays=[1]),
+        step("a", "10:00:05", "", click=2), step("a", "10:00:09", "tea"), step("a", "10:00:10", pays=[]),
+        step("b", "10:00:00", "tea"), step("b", "11:00:00", click=3)], CLEAN_ACTIONS_SCHEMA)
+    assert rows(J.search_outcomes(actions)) == [("cup", 1, 1, 1, 1.0, 1.0), ("tea", 3, 2, 1, 2 / 3, 1 / 3)]
+
+
+def test_the_last_ad_clicked_gets_the_payment(spark, actions):
+    # User 1 pays on March 1 at 11:30:00, twice, and on March 3; user 2 on March 2.
+    clicks = [(1, 9, "2026-03-01 11:30:00"), (1, 4, "2026-03-01 11:30:00"), (1, 2, "2026-03-01 11:29:59"),
+              (1, 2, "2026-03-01 11:30:01"), (2, 4, "2026-03-02 00:00:03"), (2, 9, "2026-02-23 00:00:01")]
+    clicks = spark.createDataFrame(clicks, "user_id long, ad_id long, at string").selectExpr(
+        "user_id", "ad_id", "CAST(at AS timestamp) AS event_time")
+    assert rows(J.ad_purchases(clicks, actions)) == [(2, 2, 1, 1, 0.5), (4, 2, 2, 1, 1.0), (9, 2, 0, 0, 0.0)]
+    assert rows(J.ad_purchases(clicks, actions, days=8))[2] == (9, 2, 1, 1, 0.5)
+
+
+def test_accounts_are_linked_through_others(spark):
+    shared = {"a": [5, 3], "b": [3, 8], "c": [8, 9, 9], "d": [1], "e": [20, 21], "f": [1]}
+    actions = spark.createDataFrame([action(user, session, 1, "01 10:00:00") for session, users in shared.items()
+                                     for user in users], CLEAN_ACTIONS_SCHEMA)
+    blacklist = spark.createDataFrame([(9,), (9,), (5,), (1,)], "user_id long")
+    assert rows(J.linked_accounts(spark, actions, blacklist)) == [
+        (3, 3, 4, 2), (5, 3, 4, 2), (8, 3, 4, 2), (9, 3, 4, 2), (20, 20, 2, 0), (21, 20, 2, 0)]
+    assert rows(J.linked_accounts(spark, actions.where("session_id = 'd'"), blacklist)) == []
+
+
 def test_days_load_one_by_one_and_again(spark, sf_small):
     work = tempfile.mkdtemp(prefix="shoplens-load-")
     whole = loads.ingest_user_actions(spark, sf_small, f"{work}/whole").count()

@@ -50,6 +50,8 @@ CASES = {
     "session_page_paths": (J.session_page_paths, J.SESSION_PAGE_PATHS_SQL),
     "user_retention": (J.user_retention, J.USER_RETENTION_SQL),
     "unpaid_orders": (J.unpaid_orders, J.UNPAID_ORDERS_SQL),
+    "search_outcomes": (J.search_outcomes, J.SEARCH_OUTCOMES_SQL),
+    "ad_purchase_report": (J.ad_purchase_report, J.AD_PURCHASE_REPORT_SQL),
 }
 
 

@@ -73,8 +73,8 @@ def test_session_ratios(sessions):
     assert all(r[k] == 0.0 for k in others)
 
 
-def test_top_categories_and_sessions(actions, sessions):
-    fa = C.actions_of_sessions(actions, S.filter_sessions(sessions, AGES))
+def test_top_categories_and_sessions(actions, users):
+    fa = S.filter_sessions(S.sessions_with_users(C.session_activity(actions), users), AGES)
     top = C.top_categories(C.category_counts(fa), 10)
     assert [(r.category_id, r.click_count, r.order_count, r.pay_count) for r in top.orderBy("rank").collect()] == [
         (11, 2, 1, 1), (1, 2, 0, 0), (5, 0, 1, 0)]
