@@ -1,97 +1,102 @@
 """Updating the stored ad tables from the log in batch form.
 
-Each function merges new rows computed from the whole log into a stored
-table, writes the merged table in the stored layout to a new location (the
-stored table is never overwritten while it is read) and returns the merged
-rows in typed form, read back from what was written.
+Each table is a live table of its own under ``tables_root``, which starts with
+the stored rows.  A run writes only its new rows and then switches the table to
+its new version by one rename: readers see the table as it was before the run or
+after it, and a crash loses nothing.  Without ``tables_root`` a new folder is
+used.  A ``run`` number makes repeats safe: a run that was merged already, or one
+before it, changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.config import new_work_dir
 from shoplens.operators import ads as D
 from shoplens.plans import ad_reports as R
 from shoplens.plans.ad_reports import ACCEPTED_CLICKS_CTE, VALID_CLICKS_CTE
-from shoplens.schemas import AD_BLACKLIST, AD_CLICK_TREND, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
 from shoplens.sinks import ad_tables as T
-from shoplens.sinks.tables import (insert_new_keys, replace_groups, replace_table, upsert_accumulate,
-                                   upsert_overwrite)
+from shoplens.sinks.live_tables import SLOTS, LiveTable, LiveTables
+from shoplens.sinks.tables import upsert_accumulate
 from shoplens.sources.tables import read_table
 
+COUNT = ("click_count", "long")
+DAY, AD = ("date", "date"), ("ad_id", "long")
+#: Counters add up; of totals, minutes and rankings the newest run's rows count.
+MERGED_TABLES = {table.name: table for table in [
+    LiveTable("ad_blacklist", (("user_id", "long"),), "latest", ("user_id",)),
+    LiveTable("ad_user_click_count", (DAY, ("user_id", "long"), AD, COUNT), "sum", ("date", "user_id", "ad_id"), "date"),
+    LiveTable("ad_stat", (DAY, ("province", "string"), ("city", "string"), AD, COUNT), "latest",
+              ("date", "province", "city", "ad_id"), "date"),
+    LiveTable("ad_province_top3", (DAY, ("province", "string"), AD, COUNT), "latest", ("date", "province"), "date"),
+    LiveTable("ad_click_trend", (DAY, ("hour", "int"), ("minute", "int"), AD, COUNT), "latest",
+              ("date", "hour", "minute", "ad_id"), "date"),
+]}
 
-def _write_back(spark: SparkSession, stored_rows: DataFrame, schema, name: str,
-                out: str | None) -> DataFrame:
-    path = out or new_work_dir(spark, name)
-    replace_table(stored_rows, path)
-    return spark.read.schema(schema).parquet(path)
 
+def open_merged(spark: SparkSession, tables_root: str, name: str) -> LiveTables:
+    """One of the merged tables; its ``read(name)`` gives the newest version."""
+    return LiveTables(spark, f"{tables_root.rstrip('/')}/{name}", [MERGED_TABLES[name]])
 
-def merged_user_ad_counts(stored: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Stored counters plus new daily counts: keys accumulate."""
-    new = new_counts.select(F.col("event_date").alias("date"), "user_id", "ad_id", "click_count")
-    return upsert_accumulate(T.counters_from_stored(stored), new, ["date", "user_id", "ad_id"])
 
+def _merge(spark: SparkSession, name: str, stored: DataFrame, new: DataFrame, tables_root: str | None,
+           run: int | None) -> DataFrame:
+    live = open_merged(spark, tables_root or new_work_dir(spark, "merged"), name)
+    live.start({name: stored})
+    version = live.version()
+    if run is None or run > version.notes.get("run", run - 1):
+        if name == "ad_blacklist":
+            new = new.join(live.read(name), "user_id", "left_anti")
+        live.commit(version.epoch + 1, {name: new}, {name: range(SLOTS + 1)}, {} if run is None else {"run": run})
+    return live.read(name)
 
-def upsert_user_ad_clicks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    merged = merged_user_ad_counts(read_table(spark, root, "ad_user_click_count"),
-                                   R.user_ad_daily_clicks(spark, root))
-    written = _write_back(spark, T.counters_to_stored(merged), AD_USER_CLICK_COUNT,
-                          "ad_user_click_count", out)
-    return T.counters_from_stored(written)
 
+def _by_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("event_date", "date")
 
-def merged_ad_stat(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    new = totals.select(F.col("event_date").alias("date"), "province", "city", "ad_id", "click_count")
-    return upsert_overwrite(T.ad_stat_from_stored(stored), new, ["date", "province", "city", "ad_id"])
 
+def upsert_user_ad_clicks(spark: SparkSession, root: str, tables_root: str | None = None,
+                          run: int | None = None) -> DataFrame:
+    """Daily counters per user and ad: the new counts are added."""
+    stored = T.counters_from_stored(read_table(spark, root, "ad_user_click_count"))
+    return _merge(spark, "ad_user_click_count", stored, _by_date(R.user_ad_daily_clicks(spark, root)), tables_root, run)
 
-def upsert_ad_stat(spark: SparkSession, root: str, threshold: int = 100,
-                   out: str | None = None) -> DataFrame:
-    merged = merged_ad_stat(read_table(spark, root, "ad_stat"), R.city_ad_totals(spark, root, threshold))
-    return T.ad_stat_from_stored(_write_back(spark, T.ad_stat_to_stored(merged), AD_STAT, "ad_stat", out))
 
+def upsert_ad_stat(spark: SparkSession, root: str, threshold: int = 100, tables_root: str | None = None,
+                   run: int | None = None) -> DataFrame:
+    """Daily totals per province, city and ad: a new total replaces the old one."""
+    stored = T.ad_stat_from_stored(read_table(spark, root, "ad_stat"))
+    return _merge(spark, "ad_stat", stored, _by_date(R.city_ad_totals(spark, root, threshold)), tables_root, run)
 
-def merged_ad_click_trend(stored: DataFrame, minutes: DataFrame) -> DataFrame:
-    new = minutes.select(F.col("event_date").alias("date"), "hour", "minute", "ad_id", "click_count")
-    return upsert_overwrite(T.trend_from_stored(stored), new, ["date", "hour", "minute", "ad_id"])
 
+def upsert_ad_click_trend(spark: SparkSession, root: str, threshold: int = 100, tables_root: str | None = None,
+                          run: int | None = None) -> DataFrame:
+    """Clicks per minute and ad: a new count replaces the old one."""
+    stored = T.trend_from_stored(read_table(spark, root, "ad_click_trend"))
+    return _merge(spark, "ad_click_trend", stored, _by_date(R.ad_minute_clicks(spark, root, threshold)), tables_root, run)
 
-def upsert_ad_click_trend(spark: SparkSession, root: str, threshold: int = 100,
-                          out: str | None = None) -> DataFrame:
-    merged = merged_ad_click_trend(read_table(spark, root, "ad_click_trend"),
-                                   R.ad_minute_clicks(spark, root, threshold))
-    written = _write_back(spark, T.trend_to_stored(merged), AD_CLICK_TREND, "ad_click_trend", out)
-    return T.trend_from_stored(written)
 
+def replace_province_top3(spark: SparkSession, root: str, threshold: int = 100, tables_root: str | None = None,
+                          run: int | None = None) -> DataFrame:
+    """Top ads per day and province: a new ranking replaces the whole old one."""
+    stored = T.top3_from_stored(read_table(spark, root, "ad_province_top3"))
+    return _merge(spark, "ad_province_top3", stored, _by_date(R.province_top_ads(spark, root, threshold)), tables_root, run)
 
-def merged_province_top3(stored: DataFrame, top: DataFrame) -> DataFrame:
-    new = top.select(F.col("event_date").alias("date"), "province", "ad_id", "click_count")
-    return replace_groups(T.top3_from_stored(stored), new, ["date", "province"])
 
-
-def replace_province_top3(spark: SparkSession, root: str, threshold: int = 100,
-                          out: str | None = None) -> DataFrame:
-    merged = merged_province_top3(read_table(spark, root, "ad_province_top3"),
-                                  R.province_top_ads(spark, root, threshold))
-    written = _write_back(spark, T.top3_to_stored(merged), AD_PROVINCE_TOP3, "ad_province_top3", out)
-    return T.top3_from_stored(written)
-
-
-def extend_blacklist(spark: SparkSession, root: str, threshold: int = 100,
-                     out: str | None = None) -> DataFrame:
-    merged = insert_new_keys(read_table(spark, root, "ad_blacklist"),
-                             R.blacklist_users(spark, root, threshold))
-    return _write_back(spark, merged, AD_BLACKLIST, "ad_blacklist", out)
+def extend_blacklist(spark: SparkSession, root: str, threshold: int = 100, tables_root: str | None = None,
+                     run: int | None = None) -> DataFrame:
+    """Banned users: new ones are added, nobody is ever removed."""
+    stored = read_table(spark, root, "ad_blacklist").select("user_id").distinct()
+    return _merge(spark, "ad_blacklist", stored, R.blacklist_users(spark, root, threshold), tables_root, run)
 
 
 def accepted_user_ad_counts(spark: SparkSession, root: str, threshold: int = 100) -> DataFrame:
     """Stored counters plus the daily counts of the accepted clicks: the
     counters the live stream leaves behind."""
-    return merged_user_ad_counts(read_table(spark, root, "ad_user_click_count"),
-                                 D.user_ad_daily_clicks(R.accepted_ad_clicks(spark, root, threshold)))
+    new = _by_date(D.user_ad_daily_clicks(R.accepted_ad_clicks(spark, root, threshold)))
+    return upsert_accumulate(T.counters_from_stored(read_table(spark, root, "ad_user_click_count")), new,
+                             ["date", "user_id", "ad_id"])
 
 
 # DuckDB SQL stating what the merged tables hold, threshold 100.

@@ -1,5 +1,4 @@
-"""The stored ad report tables: reading them into typed form and writing typed
-rows back in their stored layout.
+"""The stored ad report tables, read into typed form.
 
 The counters and the trend keep days as ``yyyyMMdd`` and the trend keeps hour
 and minute as two-digit text; the totals and the top-ads table keep days as
@@ -19,40 +18,18 @@ def counters_from_stored(stored: DataFrame) -> DataFrame:
                          "user_id", "ad_id", "click_count")
 
 
-def counters_to_stored(typed: DataFrame) -> DataFrame:
-    return typed.select(F.date_format("date", "yyyyMMdd").alias("date"),
-                        "user_id", "ad_id", "click_count")
-
-
 def ad_stat_from_stored(stored: DataFrame) -> DataFrame:
     return stored.select(parse_day(F.col("date")).alias("date"),
                          "province", "city", "ad_id", "click_count")
 
 
-def ad_stat_to_stored(typed: DataFrame) -> DataFrame:
-    return typed.select(F.date_format("date", "yyyy-MM-dd").alias("date"),
-                        "province", "city", "ad_id", "click_count")
-
-
 def top3_from_stored(stored: DataFrame) -> DataFrame:
     return stored.select(parse_day(F.col("date")).alias("date"),
                          "province", "ad_id", "click_count")
 
 
-def top3_to_stored(typed: DataFrame) -> DataFrame:
-    return typed.select(F.date_format("date", "yyyy-MM-dd").alias("date"),
-                        "province", "ad_id", "click_count")
-
-
 def trend_from_stored(stored: DataFrame) -> DataFrame:
     return stored.select(parse_day(F.col("date"), "yyyyMMdd").alias("date"),
                          F.col("hour").try_cast("int").alias("hour"),
                          F.col("minute").try_cast("int").alias("minute"),
                          "ad_id", "click_count")
-
-
-def trend_to_stored(typed: DataFrame) -> DataFrame:
-    return typed.select(F.date_format("date", "yyyyMMdd").alias("date"),
-                        F.lpad(F.col("hour").cast("string"), 2, "0").alias("hour"),
-                        F.lpad(F.col("minute").cast("string"), 2, "0").alias("minute"),
-                        "ad_id", "click_count")

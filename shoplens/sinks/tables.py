@@ -31,19 +31,6 @@ def upsert_overwrite(stored: DataFrame, new: DataFrame, keys: Sequence[str]) ->
     return kept.select(*cols).unionByName(new.select(*cols))
 
 
-def replace_groups(stored: DataFrame, new: DataFrame, group_keys: Sequence[str]) -> DataFrame:
-    """Every stored group present in ``new`` is replaced by the new group's
-    rows; groups absent from ``new`` stay exactly as stored."""
-    cols = new.columns
-    kept = stored.join(new.select(*group_keys).distinct(), list(group_keys), "left_anti")
-    return kept.select(*cols).unionByName(new.select(*cols))
-
-
-def insert_new_keys(stored: DataFrame, new: DataFrame, key: str = "user_id") -> DataFrame:
-    """The distinct keys of either table; nothing is ever removed."""
-    return stored.select(key).unionByName(new.select(key)).distinct()
-
-
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Writes ``df`` as the whole table at ``path``, replacing what was there."""
     writer = df.write.mode("overwrite")

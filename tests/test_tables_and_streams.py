@@ -5,7 +5,7 @@ import pytest
 from shoplens.plans import loads as L
 from shoplens.plans import stream_reports as SR
 from shoplens.plans import table_updates as U
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of_spark
 
 CASES = {
     "upsert_user_ad_clicks": (U.upsert_user_ad_clicks, U.UPSERT_USER_AD_CLICKS_SQL),
@@ -40,3 +40,20 @@ def con(sf_check):
 def test_matches_sql(spark, sf_check, con, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf_check), con, sql, name)
+
+
+def test_merges_add_up_and_repeats_change_nothing(spark, sf_small, tmp_path):
+    def total(rows):
+        return rows.selectExpr("coalesce(sum(click_count), 0)").first()[0]
+
+    root = str(tmp_path)
+    new = total(U.R.user_ad_daily_clicks(spark, sf_small))
+    before = total(U.read_table(spark, sf_small, "ad_user_click_count"))
+    for run, times in ((1, 1), (1, 1), (2, 2), (1, 2)):
+        assert total(U.upsert_user_ad_clicks(spark, sf_small, root, run)) == before + times * new
+    assert new > 0 and total(U.open_merged(spark, root, "ad_user_click_count").read("ad_user_click_count")) == before + 2 * new
+    # New totals replace the old ones, so a further run leaves them as they are.
+    first = rows_of_spark(U.upsert_ad_stat(spark, sf_small, tables_root=root))
+    assert first == rows_of_spark(U.upsert_ad_stat(spark, sf_small, tables_root=root))
+    assert U.extend_blacklist(spark, sf_small, tables_root=root).count() == \
+        U.extend_blacklist(spark, sf_small, tables_root=root).distinct().count()
