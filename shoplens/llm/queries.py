@@ -66,12 +66,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every page allowed or blocked by its address.
 
-    The labels of a page's id tell how it turned out: good if of quality and
-    not toxic."""
-    pages = read_corpus(spark, root, "pages").select("page_id", "url")
-    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    outcomes = pages.join(read_corpus(spark, root, "labels").select(F.col("doc_id").alias("page_id"),
-                                                                    good.alias("good")), "page_id")
+    A page counts as good for its host if the quality rules keep its main text."""
+    pages = read_corpus(spark, root, "pages")
+    rules = quality.rules_from(read_corpus(spark, root, "documents"), read_corpus(spark, root, "labels"))
+    texts = html_text.extract_text(pages).select(F.col("url").alias("doc_id"), "text")
+    outcomes = quality.judge(texts, rules).select(F.col("doc_id").alias("url"), F.col("kept").alias("good"))
     return url_filter.judge_urls(pages, outcomes, allow=["com/", "www.example.com/en/"],
                                  block=["example.com/en/", "net/es/", "net/fr/"])
 
