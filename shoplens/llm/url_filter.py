@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.config import work_root
+
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Suffixes of two labels under which names are registered.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "com.cn")
@@ -65,6 +67,9 @@ def reputations(outcomes: DataFrame) -> tuple[dict[str, DataFrame], float]:
     domain, suffix, good)``, and the share of good pages over all."""
     hosts = outcomes.groupBy("host", "domain", "suffix").agg(
         F.sum(F.col("good").cast("double")).alias("good"), F.count("good").alias("n"))
+    # One row per host is kept, as outcomes may be costly and are read per level.
+    work_root(hosts.sparkSession)
+    hosts = hosts.checkpoint()
     total = hosts.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("share")).first().share
     total = 0.5 if total is None else total
     levels, above = {}, None
