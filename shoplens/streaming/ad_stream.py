@@ -21,11 +21,17 @@ depend on how the queue was cut into micro-batches.  For micro-batch ``e``:
 4. the accepted clicks update the counters, the city totals and the minute
    counts, and every touched (day, province) group is re-ranked over the
    merged totals.
+
+The records, the new bans and the accepted clicks are each worked out once and
+kept in files until the micro-batch ends.  A cache would not do: Spark finds
+cached rows by comparing plans, misses them in plans that use them many times,
+and then removes the copies of the whole micro-batch again for each use.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -152,9 +158,9 @@ class AdStreamJob(AdTables):
         if epoch <= version.epoch:
             read_through(batch)
             return
-        raw = batch.dropDuplicates(RECORD_KEY).persist(StorageLevel.MEMORY_AND_DISK)
-        held = [raw]
+        folder = f"_batch-{uuid.uuid4().hex}"
         try:
+            raw = self._kept(batch.dropDuplicates(RECORD_KEY), f"{folder}/records")
             clicks, rejects = parse_records(raw, self.batch_seconds), reject_records(raw)
             # Which of the fixed number of day slots the records fall in; this
             # prunes the tables to the days that the micro-batch can change.
@@ -170,9 +176,8 @@ class AdStreamJob(AdTables):
                 clicks = clicks.join(by_hand, "user_id", "left").where(
                     F.col("since").isNull() | (starts < F.unix_micros("since") / F.lit(1_000_000))).drop("since")
             before = live.rows("ad_blacklist", version).select("user_id", F.col("batch_id").alias("banned_batch"))
-            bans = self._new_bans(clicks, before, version, slots).persist(StorageLevel.MEMORY_AND_DISK)
-            accepted = D.accepted_ad_clicks(clicks, before.unionByName(bans)).persist(StorageLevel.MEMORY_AND_DISK)
-            held += [bans, accepted]
+            bans = self._kept(self._new_bans(clicks, before, version, slots), f"{folder}/bans")
+            accepted = self._kept(D.accepted_ad_clicks(clicks, before.unionByName(bans)), f"{folder}/accepted")
             totals = D.city_ad_totals(accepted).withColumnRenamed("event_date", "date")
             changes = {
                 "ad_blacklist": bans.withColumnRenamed("banned_batch", "batch_id"),
@@ -188,8 +193,13 @@ class AdStreamJob(AdTables):
             touched["rejects"] = [row.slot for row in places if row.of == "rejects"]
             live.commit(epoch, changes, touched)
         finally:
-            for rows in held:
-                rows.unpersist()
+            self.live.files.delete(folder)
+
+    def _kept(self, rows: DataFrame, folder: str) -> DataFrame:
+        """The same rows, read from files that are written now."""
+        path = f"{self.live.root}/{folder}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _new_bans(self, clicks: DataFrame, before: DataFrame, version: Version, slots: list[int]) -> DataFrame:
         fresh = clicks.join(before.select("user_id"), "user_id", "left_anti")

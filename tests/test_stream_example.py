@@ -171,6 +171,21 @@ def test_bans_by_hand_reach_a_running_job(spark, stored):
     assert rows(job.read("ad_blacklist"), "user_id") == [(1,), (77,)] and job.bans().count() == 0
 
 
+def test_a_micro_batch_is_read_only_once(spark, stored):
+    read, root = spark.sparkContext.accumulator(0), tempfile.mkdtemp(prefix="shoplens-once-")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    batch = spark.createDataFrame([r for _, r in records()], AD_CLICK_LOG)
+    job = AdStreamJob(spark, stored, root, threshold=2)
+    job.process_batch(batch.mapInArrow(counted, batch.schema), 0)
+    assert read.value == len(records())
+    assert not any(name.startswith("_batch") for name in os.listdir(root))
+
+
 def write_segment(spark, topic, partition, first, records):
     rows = [(first + i, BASE + dt.timedelta(seconds=i), value) for i, value in enumerate(records)]
     spark.createDataFrame(rows, "log_offset long, arrival_time timestamp, value string").coalesce(1).write.parquet(
