@@ -171,7 +171,7 @@ def test_bans_by_hand_reach_a_running_job(spark, stored):
     assert rows(job.read("ad_blacklist"), "user_id") == [(1,), (77,)] and job.bans().count() == 0
 
 
-def test_a_micro_batch_is_read_only_once(spark, stored):
+def test_a_micro_batch_is_read_only_once(spark, stored, monkeypatch):
     read, root = spark.sparkContext.accumulator(0), tempfile.mkdtemp(prefix="shoplens-once-")
 
     def counted(batches):
@@ -181,6 +181,13 @@ def test_a_micro_batch_is_read_only_once(spark, stored):
 
     batch = spark.createDataFrame([r for _, r in records()], AD_CLICK_LOG)
     job = AdStreamJob(spark, stored, root, threshold=2)
+    commit = job.live.commit
+
+    def commit_without_cache(*changes):
+        spark.catalog.clearCache()
+        commit(*changes)
+
+    monkeypatch.setattr(job.live, "commit", commit_without_cache)
     job.process_batch(batch.mapInArrow(counted, batch.schema), 0)
     assert read.value == len(records())
     assert not any(name.startswith("_batch") for name in os.listdir(root))
