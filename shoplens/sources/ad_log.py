@@ -72,6 +72,25 @@ def reject_records(log: DataFrame) -> DataFrame:
         "log_offset", "log_partition", "arrival_time", "value")
 
 
+def typed_records(log: DataFrame, batch_seconds: int = 5) -> DataFrame:
+    """Every record of ``log`` once, whether it is ``valid``, and its fields if so.
+
+    For readers that need the clicks several times and the rejects too: kept in
+    this form, a text is taken apart only once.  Only a reject keeps its text."""
+    fields, valid = _fields(F.col("value")), valid_record(F.col("value"))
+    return log.select(
+        "log_offset", "log_partition", "arrival_time",
+        valid.alias("valid"),
+        F.when(valid, F.timestamp_millis(_long_field(fields, 0))).alias("event_time"),
+        F.when(valid, F.get(fields, 1)).alias("province"),
+        F.when(valid, F.get(fields, 2)).alias("city"),
+        F.when(valid, _long_field(fields, 3)).alias("user_id"),
+        F.when(valid, _long_field(fields, 4)).alias("ad_id"),
+        micro_batch_id(F.col("arrival_time"), batch_seconds).alias("batch_id"),
+        F.when(~valid, F.col("value")).alias("value"),
+    )
+
+
 def parse_ad_log(log: DataFrame, batch_seconds: int = 5) -> DataFrame:
     """One typed click per valid record; a record delivered twice (same
     log_offset, same content) counts once.  Late clicks are kept."""

@@ -22,7 +22,7 @@ depend on how the queue was cut into micro-batches.  For micro-batch ``e``:
    counts, and every touched (day, province) group is re-ranked over the
    merged totals.
 
-The records, the new bans and the accepted clicks are each worked out once and
+The typed records, the new bans and the accepted clicks are each worked out once and
 kept in files until the micro-batch ends.  A cache would not do: Spark finds
 cached rows by comparing plans, misses them in plans that use them many times,
 and then removes the copies of the whole micro-batch again for each use.
@@ -39,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.operators import ads as D
 from shoplens.sinks import ad_tables
 from shoplens.sinks.live_tables import STORED, LiveTable, LiveTables, Version, day_slot
-from shoplens.sources.ad_log import parse_records, reject_records
+from shoplens.sources.ad_log import typed_records
 from shoplens.sources.tables import read_table
 from shoplens.streaming.source import RECORD_KEY, ad_log_stream, read_through, start_query, without_copies
 
@@ -62,6 +62,7 @@ AD_TABLES = [
                           ("value", "string")), day="arrival_time"),
 ]
 REPORT_TABLES = ["ad_blacklist", "ad_user_click_count", "ad_stat", "ad_province_top3", "ad_click_trend"]
+CLICK_COLUMNS = ["event_time", "province", "city", "user_id", "ad_id", "batch_id"]
 HAND_BANS = "user_id long, since timestamp"
 
 
@@ -154,22 +155,28 @@ class AdStreamJob(AdTables):
         })
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
+        """Adds a micro-batch that may hold copies of its own records."""
+        self.process_unique(batch.dropDuplicates(RECORD_KEY), epoch)
+
+    def process_unique(self, batch: DataFrame, epoch: int) -> None:
+        """Adds a micro-batch that holds each record once."""
         live, version = self.live, self.live.version()
         if epoch <= version.epoch:
             read_through(batch)
             return
         folder = f"_batch-{uuid.uuid4().hex}"
         try:
-            raw = self._kept(batch.dropDuplicates(RECORD_KEY), f"{folder}/records")
-            clicks, rejects = parse_records(raw, self.batch_seconds), reject_records(raw)
+            records = self._kept(typed_records(batch, self.batch_seconds), f"{folder}/records")
+            clicks = records.where("valid").select(*CLICK_COLUMNS)
+            rejects = records.where("not valid").select("log_offset", "log_partition", "arrival_time", "value")
             # Which of the fixed number of day slots the records fall in; this
             # prunes the tables to the days that the micro-batch can change.
-            places = (clicks.select(F.lit("clicks").alias("of"), day_slot(D.event_date()).alias("slot"))
-                      .union(rejects.select(F.lit("rejects"), day_slot(F.col("arrival_time")))).distinct().collect())
+            day = F.when(F.col("valid"), D.event_date()).otherwise(F.to_date("arrival_time"))
+            places = records.select("valid", day_slot(day).alias("slot")).distinct().collect()
             if not places:
                 live.commit(epoch, {}, {})
                 return
-            slots = [row.slot for row in places if row.of == "clicks"]
+            slots = [row.slot for row in places if row.valid]
             by_hand = self.hand_bans()
             if by_hand is not None:
                 starts = F.col("batch_id") * F.lit(self.batch_seconds)
@@ -190,7 +197,7 @@ class AdStreamJob(AdTables):
                 "rejects": rejects,
             }
             touched = dict.fromkeys((t.name for t in AD_TABLES if t.day), slots)
-            touched["rejects"] = [row.slot for row in places if row.of == "rejects"]
+            touched["rejects"] = [row.slot for row in places if not row.valid]
             live.commit(epoch, changes, touched)
         finally:
             self.live.files.delete(folder)
@@ -232,5 +239,5 @@ def start_ad_stream(job: AdStreamJob, log: str | DataFrame, checkpoint: str, *,
     catch-up run); otherwise a micro-batch runs every ``interval``."""
     if isinstance(log, str):
         log = ad_log_stream(job.spark, log, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    writer = without_copies(log, dedup_delay).writeStream.foreachBatch(job.process_batch)
+    writer = without_copies(log, dedup_delay).writeStream.foreachBatch(job.process_unique)
     return start_query(job.spark, writer, checkpoint, available_now, interval)

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from shoplens.operators import ads as D
 from shoplens.schemas import AD_BLACKLIST, AD_CLICK_LOG, AD_CLICK_TREND, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
+from shoplens.sources import ad_log
 from shoplens.sources.ad_log import parse_ad_log
 from shoplens.streaming.ad_stream import AdStreamJob, AdTables, ban_users, start_ad_stream
 from shoplens.streaming.late_clicks import LateClickJob
@@ -193,6 +194,33 @@ def test_a_micro_batch_is_read_only_once(spark, stored, monkeypatch):
     assert not any(name.startswith("_batch") for name in os.listdir(root))
 
 
+def test_a_micro_batch_takes_its_texts_apart_once(spark, stored, monkeypatch):
+    job = AdStreamJob(spark, stored, tempfile.mkdtemp(prefix="shoplens-typed-"), threshold=2)
+    kept, texts = job._kept, []
+
+    def watched(rows, folder):
+        rows = kept(rows, folder)
+        if "value" in rows.columns:
+            texts.extend(r.value for r in rows.where("value is not null").select("value").collect())
+        return rows
+
+    monkeypatch.setattr(job, "_kept", watched)
+    job.process_batch(spark.createDataFrame([r for _, r in records()], AD_CLICK_LOG), 0)
+    # Later steps can only parse what still has its text: the one bad line.
+    assert texts == [r.value for r in job.read("rejects").collect()] and len(texts) == 1
+
+
+def test_typed_records_are_the_clicks_and_the_rejects(spark):
+    values = ["1529971200000 p c 1 2", "253402300800000 p c 1 2", "9223372036854775807 p c 1 2", "x p c 1 2", None, "",
+              "1529971200000 p  1 2", "1529971200000 p c 99999999999999999999 2", "1 p c 1 2 3", "0 é c 1 2"]
+    log = spark.createDataFrame([(i, 0, BASE + dt.timedelta(seconds=i), v) for i, v in enumerate(values)], AD_CLICK_LOG)
+    typed = ad_log.typed_records(log)
+    for rows, wanted in ((typed.where("valid"), ad_log.parse_records(log)),
+                         (typed.where("not valid"), ad_log.reject_records(log))):
+        assert sorted(rows.select(*wanted.columns).collect(), key=lambda r: r[0]) == sorted(wanted.collect(), key=lambda r: r[0])
+    assert typed.count() == len(values) and typed.where("valid").count() == 2
+
+
 def write_segment(spark, topic, partition, first, records):
     rows = [(first + i, BASE + dt.timedelta(seconds=i), value) for i, value in enumerate(records)]
     spark.createDataFrame(rows, "log_offset long, arrival_time timestamp, value string").coalesce(1).write.parquet(
